@@ -14,7 +14,13 @@ def _col(c: Column | str) -> Column:
 
 def strip_blanks(c: Column | str) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.trim(_col(c), F.lit(" \t"))
+
+
+def parse_iso_date(stripped: Column | str) -> Column:
+    """Parse text that must be exactly ``YYYY-MM-DD`` and a real calendar day."""
+    s = _col(stripped)
+    return F.when(s.rlike(_ISO_DATE), s.try_cast("date"))
 
 
 def parse_padded_date(c: Column | str) -> Column:
@@ -23,8 +29,7 @@ def parse_padded_date(c: Column | str) -> Column:
     Returns NULL for NULL input and for text that is not a valid calendar date
     in exactly that layout (empty text, ``n/a``, month 13, ``MM/DD/YYYY``).
     """
-    s = strip_blanks(c)
-    return F.when(s.rlike(_ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
+    return parse_iso_date(strip_blanks(c))
 
 
 def date_text_is_bad(c: Column | str) -> Column:

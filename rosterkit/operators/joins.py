@@ -28,3 +28,34 @@ def decode(df: DataFrame, dim: DataFrame, key: str, how: str = "inner", checked:
     """Join a lookup on its surrogate key (many-to-one)."""
     side = broadcast_if_small(dim) if checked else dim
     return df.join(side, key, how)
+
+
+def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 10_000) -> list:
+    """Keys holding more than ``1/max_keys`` of the rows (and over ``min_rows``).
+
+    At most ``max_keys`` keys can pass that bar, so the list that reaches the
+    driver has a proven bound. The per-key count is a partial aggregation, so
+    the hot keys themselves never pile up in one task.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.agg(F.sum("__n")).first()[0] or 0
+    bar = max(total / max_keys, min_rows)
+    return [r[0] for r in counts.where(F.col("__n") > F.lit(bar)).select(key).collect()]
+
+
+def join_splitting_hot_keys(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
+                            max_keys: int = 1000, min_rows: int = 10_000) -> DataFrame:
+    """Many-to-one join on ``key`` that keeps a hot key off a single task.
+
+    Rows of hot keys join a broadcast of the few matching ``other`` rows (at
+    most ``max_keys``), so they stay where they are; the remaining rows use the
+    ordinary shuffle join. ``how`` is ``inner`` or ``left`` from ``big``'s side.
+    """
+    hot = hot_keys(big, key, max_keys, min_rows)
+    if not hot:
+        return big.join(other, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_side = F.broadcast(other.where(is_hot))
+    hot_part = big.where(is_hot).join(hot_side, key, how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(other.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from rosterkit.session import materialize
 
+# Inputs up to this many rows are numbered by one task with a window function.
+SINGLE_TASK_MAX_ROWS = 1_000_000
+
 _PID = "__pid"
 _POS = "__pos"
 
@@ -30,6 +33,9 @@ def assign_dense_ids(
     """Number rows ``start, start+1, ...`` in ``order``; the order must be total
     up to rows that are identical, for which any numbering is right.
 
+    Inputs of at most ``SINGLE_TASK_MAX_ROWS`` rows (counted first) are
+    numbered by one window task. Larger inputs:
+
     1. ``repartitionByRange`` on the order, then sort inside each partition;
        range bounds come from a sample, so a key holding many rows still
        spreads over several partitions when the order has further columns.
@@ -40,6 +46,12 @@ def assign_dense_ids(
        partition count, not the data size.
     """
     order = list(order)
+    n = df.limit(SINGLE_TASK_MAX_ROWS + 1).count()
+    if n <= SINGLE_TASK_MAX_ROWS:
+        # Size checked: small enough for one task, and the order is total, so a
+        # recomputed partition gets the same ids.
+        rn = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
+        return df.withColumn(id_col, rn.cast(id_type))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
     # monotonically_increasing_id puts the partition id in the upper 31 bits and

@@ -155,6 +155,30 @@ def build_job_history(clean: DataFrame, job_title: DataFrame) -> DataFrame:
     return assign_dense_ids(rows, history_order(), "history_id").select(*JOB_HISTORY.columns)
 
 
+CLEAN_SCHEMA_DDL = (
+    "emp_id string, emp_nm string, email string, hire_dt date, job_title string, salary int, "
+    "department_nm string, manager_nm string, start_dt date, end_dt date, location string, address string, "
+    "city string, state string, education_lvl string, batch_id bigint, extracted_at timestamp"
+)
+
+
+def write_clean(clean: DataFrame, path: str) -> DataFrame:
+    """Write cleaned rows once as Parquet and return the table read back.
+
+    The six builders then read only the columns each needs instead of
+    re-scanning and re-parsing the extract. ``path`` must not exist yet.
+
+    An input split into fewer partitions than the session has cores (a small
+    file with one row group) is spread round-robin first, so the table and
+    every job reading it use all cores; large inputs are written as they are.
+    """
+    cores = clean.sparkSession.sparkContext.defaultParallelism
+    if clean.rdd.getNumPartitions() < cores:
+        clean = clean.repartition(cores)
+    clean.write.parquet(path)
+    return clean.sparkSession.read.schema(CLEAN_SCHEMA_DDL).parquet(path)
+
+
 def build_model(clean: DataFrame) -> Model:
     """All six tables in dependency order from the same cleaned rows."""
     department = build_department(clean)

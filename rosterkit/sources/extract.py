@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterkit.functions.dates import date_text_is_bad, parse_padded_date
+from rosterkit.functions.dates import parse_padded_date
 from rosterkit.spec import EXTRACT_DATE_COLUMNS, EXTRACT_SCHEMA, REJECT_COLUMNS, STAGED_COLUMNS, STAGED_SCHEMA
 
 
@@ -23,29 +23,37 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
 
 
-def reject_reason(date_columns=EXTRACT_DATE_COLUMNS) -> Column:
-    """``bad_<column>`` for the first date column whose text does not parse, else NULL."""
+def reject_reason(date_columns=EXTRACT_DATE_COLUMNS, parsed: str = "__parsed_{}") -> Column:
+    """``bad_<column>`` for the first date column whose text does not parse, else NULL.
+
+    Reads the parsed dates from the ``__parsed_<column>`` columns that
+    :func:`with_parsed_dates` adds, so each text is parsed once per row.
+    """
     reason = F.lit(None).cast("string")
     for c in reversed(date_columns):
-        reason = F.when(date_text_is_bad(c), F.lit(f"bad_{c}")).otherwise(reason)
+        bad = F.col(c).isNotNull() & F.col(parsed.format(c)).isNull()
+        reason = F.when(bad, F.lit(f"bad_{c}")).otherwise(reason)
     return reason
 
 
+def with_parsed_dates(extract: DataFrame) -> DataFrame:
+    """Add ``__parsed_<column>`` dates and the row's ``__reason``."""
+    parsed = extract.select("*", *[parse_padded_date(c).alias(f"__parsed_{c}") for c in EXTRACT_DATE_COLUMNS])
+    return parsed.withColumn("__reason", reject_reason())
+
+
 def stage_rows(extract: DataFrame) -> DataFrame:
     """Accepted rows with the dates typed; every other column unchanged."""
-    accepted = extract.where(reject_reason().isNull())
-    return accepted.select(
-        *[parse_padded_date(c).alias(c) if c in EXTRACT_DATE_COLUMNS else F.col(c) for c in STAGED_COLUMNS]
+    tagged = with_parsed_dates(extract).where(F.col("__reason").isNull())
+    return tagged.select(
+        *[F.col(f"__parsed_{c}").alias(c) if c in EXTRACT_DATE_COLUMNS else F.col(c) for c in STAGED_COLUMNS]
     )
 
 
 def rejected_rows(extract: DataFrame) -> DataFrame:
     """Refused rows with their original date text and the reason."""
-    return (
-        extract.withColumn("reason", reject_reason())
-        .where(F.col("reason").isNotNull())
-        .select(*REJECT_COLUMNS)
-    )
+    tagged = with_parsed_dates(extract).where(F.col("__reason").isNotNull())
+    return tagged.withColumnRenamed("__reason", "reason").select(*REJECT_COLUMNS)
 
 
 def split_extract(extract: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -64,12 +72,13 @@ def tag_rows(extract: DataFrame) -> DataFrame:
     Rejected rows also keep their original date text (``*_text`` columns) for
     the quarantine; staged rows carry NULL there.
     """
-    reason = reject_reason()
-    return extract.select(
-        *[parse_padded_date(c).alias(c) if c in EXTRACT_DATE_COLUMNS else F.col(c) for c in STAGED_COLUMNS],
-        *[F.when(reason.isNotNull(), F.col(c)).alias(f"{c}_text") for c in EXTRACT_DATE_COLUMNS],
-        reason.alias("reason"),
-        F.when(reason.isNull(), F.lit("staged")).otherwise(F.lit("rejected")).alias("outcome"),
+    tagged = with_parsed_dates(extract)
+    bad = F.col("__reason").isNotNull()
+    return tagged.select(
+        *[F.col(f"__parsed_{c}").alias(c) if c in EXTRACT_DATE_COLUMNS else F.col(c) for c in STAGED_COLUMNS],
+        *[F.when(bad, F.col(c)).alias(f"{c}_text") for c in EXTRACT_DATE_COLUMNS],
+        F.col("__reason").alias("reason"),
+        F.when(bad, F.lit("rejected")).otherwise(F.lit("staged")).alias("outcome"),
     )
 
 
