@@ -229,3 +229,56 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.load_with_quarantine(
         clean_rows(spark, data_dir), work_path(spark, "model"), work_path(spark, "quarantine")
     )
+
+
+# ------------------------------------------------------------------ access policy
+
+from rosterkit.operators import access as A  # noqa: E402
+from rosterkit.plans import access as PA  # noqa: E402
+from rosterkit.sources import feeds  # noqa: E402
+
+# Role whose listings and projection the registered access jobs show.
+SAMPLE_ROLE = "general_reader"
+
+
+def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.effective_privileges(feeds.policy_events(spark, data_dir), feeds.object_columns(spark, data_dir))
+
+
+def access_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    rights = effective_privileges(spark, data_dir)
+    return A.check_access(feeds.access_requests(spark, data_dir), rights, feeds.object_columns(spark, data_dir))
+
+
+def column_privilege_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.column_privileges(effective_privileges(spark, data_dir), SAMPLE_ROLE)
+
+
+def table_privilege_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.table_privileges(feeds.policy_events(spark, data_dir), SAMPLE_ROLE)
+
+
+def role_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job history as published for the general reader role (no salary)."""
+    return PA.role_projection(
+        model(spark, data_dir), feeds.policy_events(spark, data_dir), feeds.object_columns(spark, data_dir),
+        SAMPLE_ROLE, "employee_job_history", work_path(spark, "role-projection"),
+    )
+
+
+def publish_role_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PA.publish_role_datasets(
+        model(spark, data_dir), feeds.policy_events(spark, data_dir), feeds.object_columns(spark, data_dir),
+        work_path(spark, "role-datasets"),
+    )
+
+
+def register_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model, then name the three views over the published tables."""
+    from rosterkit.sources.tables import publish_tables, read_published
+    from rosterkit.spec import MODEL_TABLES as _TABLES
+
+    root = work_path(spark, "model")
+    publish_tables(model(spark, data_dir).tables(), root)
+    tables = read_published(spark, root, {t.name: t.schema for t in _TABLES})
+    return PA.register_views(M.Model(**tables))
