@@ -282,3 +282,36 @@ def register_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_tables(model(spark, data_dir).tables(), root)
     tables = read_published(spark, root, {t.name: t.schema for t in _TABLES})
     return PA.register_views(M.Model(**tables))
+
+
+# ------------------------------------------------------------------ title edits
+
+from rosterkit.plans import titles as TT  # noqa: E402
+
+
+def title_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TT.title_insert_batch(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
+
+
+def title_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TT.title_insert_batch(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
+
+
+def title_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TT.title_update(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
+
+
+def title_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TT.title_delete(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
+
+
+def title_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return TT.title_delete_restrict(m.job_title, m.employee_job_history, feeds.title_requests(spark, data_dir))
+
+
+def apply_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return TT.apply_title_requests(
+        m.job_title, m.employee_job_history, feeds.title_requests(spark, data_dir), work_path(spark, "titles")
+    )
