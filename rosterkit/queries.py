@@ -315,3 +315,37 @@ def apply_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return TT.apply_title_requests(
         m.job_title, m.employee_job_history, feeds.title_requests(spark, data_dir), work_path(spark, "titles")
     )
+
+
+# ------------------------------------------------------------------ change feed
+
+from rosterkit.operators import positions as PP  # noqa: E402
+from rosterkit.plans import feed as FD  # noqa: E402
+
+
+def _checked_events(spark: SparkSession, data_dir: str, m: M.Model) -> DataFrame:
+    return PP.with_event_checks(feeds.position_events(spark, data_dir), m.employee, m.job_title)
+
+
+def position_event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PP.event_rejects(_checked_events(spark, data_dir, model(spark, data_dir)))
+
+
+def apply_position_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    return FD.apply_position_feed(
+        m.employee_job_history, m.employee, m.job_title, feeds.position_events(spark, data_dir),
+        work_path(spark, "position-feed"),
+    )
+
+
+def change_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    valid = PP.valid_events(_checked_events(spark, data_dir, m), ("CHANGE",))
+    return PP.apply_events(m.employee_job_history, valid)
+
+
+def close_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = model(spark, data_dir)
+    leaves = PP.valid_events(_checked_events(spark, data_dir, m), ("LEAVE",))
+    return PP.close_positions(m.employee_job_history, leaves)
