@@ -349,3 +349,16 @@ def close_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     m = model(spark, data_dir)
     leaves = PP.valid_events(_checked_events(spark, data_dir, m), ("LEAVE",))
     return PP.close_positions(m.employee_job_history, leaves)
+
+
+# ------------------------------------------------------------------ batch searches
+
+from rosterkit.plans import search as SR  # noqa: E402
+
+
+def search_job_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.search_batch(model(spark, data_dir), feeds.name_searches(spark, data_dir))
+
+
+def unmatched_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SR.unmatched_searches(model(spark, data_dir), feeds.name_searches(spark, data_dir))
