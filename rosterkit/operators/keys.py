@@ -27,11 +27,12 @@ def assign_dense_ids(
     df: DataFrame,
     order: Sequence[Column],
     id_col: str,
-    start: int = 1,
+    start: int | Column = 1,
     id_type: str = "long",
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``; the order must be total
-    up to rows that are identical, for which any numbering is right.
+    up to rows that are identical, for which any numbering is right. ``start``
+    may be a column (a scalar subquery such as the target's highest id + 1).
 
     Inputs of at most ``SINGLE_TASK_MAX_ROWS`` rows (counted first) are
     numbered by one window task. Larger inputs:
@@ -50,7 +51,7 @@ def assign_dense_ids(
     if n <= SINGLE_TASK_MAX_ROWS:
         # Size checked: small enough for one task, and the order is total, so a
         # recomputed partition gets the same ids.
-        rn = F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)
+        rn = F.row_number().over(Window.orderBy(*order)) + _start_col(start) - F.lit(1)
         return df.withColumn(id_col, rn.cast(id_type))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
@@ -64,11 +65,17 @@ def assign_dense_ids(
         (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     ).fillna(0, subset=["__offset"])
     numbered = ranged.join(F.broadcast(offsets), _PID).withColumn(
-        id_col, (F.col("__offset") + F.col(_POS) + F.lit(start)).cast(id_type)
+        id_col, (F.col("__offset") + F.col(_POS) + _start_col(start)).cast(id_type)
     )
     return numbered.drop(_PID, _POS, "__offset")
 
 
+def _start_col(start: int | Column) -> Column:
+    """The first id as a column: a literal, or e.g. a scalar subquery over
+    the target table so the base never travels through the driver."""
+    return F.lit(start) if isinstance(start, int) else start
+
+
 def _negate(c: Column, dtype: str) -> Column:
     """An ascending-sortable value whose order is the reverse of ``c``'s."""
     if dtype == "date":

@@ -18,6 +18,11 @@ def high_water_mark(df: DataFrame, id_col: str) -> int:
     return int(value or 0)
 
 
+def next_id(df: DataFrame, id_col: str) -> Column:
+    """Highest id in ``df`` plus one, as a scalar subquery column (1 when empty)."""
+    return F.coalesce(df.agg(F.max(id_col)).scalar(), F.lit(0)) + F.lit(1)
+
+
 def insert_ignore(
     target: DataFrame, rows: DataFrame, key: str, order: Sequence[Column], id_col: str,
     high_water: int | None = None,

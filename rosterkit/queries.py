@@ -362,3 +362,30 @@ def search_job_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return SR.unmatched_searches(model(spark, data_dir), feeds.name_searches(spark, data_dir))
+
+
+# ------------------------------------------------------------------ deliveries
+
+from rosterkit.plans import audit as AU  # noqa: E402
+from rosterkit.plans import incremental as INC  # noqa: E402
+from rosterkit.sources import deliveries as DL  # noqa: E402
+
+
+def change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.change_audit(clean_table(spark, data_dir))
+
+
+def stage_delivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every delivery to a fresh staging folder; return the staged rows."""
+    root = work_path(spark, "deliveries")
+    DL.append_deliveries(X.read_extract(spark, _path(data_dir, "hr_extract")), root)
+    return DL.read_staging(spark, root)
+
+
+def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = INC.merge_deliveries(clean_table(spark, data_dir), work_path(spark, "merge"))
+    return spark.read.schema(M.JOB_HISTORY.schema).parquet(f"{path}/employee_job_history")
+
+
+def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return INC.snapshot_sizes(clean_table(spark, data_dir))
