@@ -389,3 +389,44 @@ def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return INC.snapshot_sizes(clean_table(spark, data_dir))
+
+
+# ------------------------------------------------------------------ streams
+
+from rosterkit.sources.tables import publish_tables, read_published  # noqa: E402
+from rosterkit.streaming import events as SE  # noqa: E402
+from rosterkit.streaming import headcount as SH  # noqa: E402
+from rosterkit.streaming import ingest as SI  # noqa: E402
+from rosterkit.streaming import searches as SS  # noqa: E402
+
+
+def published_model(spark: SparkSession, data_dir: str) -> M.Model:
+    """The model built once, published, and read back: fixed for a stream's run."""
+    root = work_path(spark, "model")
+    publish_tables(model(spark, data_dir).tables(), root)
+    return M.Model(**read_published(spark, root, {t.name: t.schema for t in MODEL_TABLES}))
+
+
+def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "stream-ingest")
+    SI.ingest_extract(spark, data_dir, out)
+    return SI.ingested_staging(spark, out)
+
+
+def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "stream-headcount")
+    SH.stream_headcount(spark, data_dir, out)
+    return SH.final_headcount(spark, data_dir, out)
+
+
+def stream_name_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "stream-searches")
+    SS.answer_search_stream(spark, data_dir, published_model(spark, data_dir), out)
+    return SS.streamed_answers(spark, out)
+
+
+def stream_position_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "stream-events")
+    m = published_model(spark, data_dir)
+    SE.apply_event_stream(spark, data_dir, m, out)
+    return SE.current_history(spark, m, out)
