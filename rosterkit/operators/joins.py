@@ -7,12 +7,19 @@ adaptive execution measures the side as small).
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join ships to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Results of size checks and hot-key scans, remembered per DataFrame object so
+# a job that joins the same lookup many times counts it once.
+_ROWS_SEEN: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+_HOT_SEEN: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
@@ -20,7 +27,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     The count stops after ``max_rows + 1`` rows, so the check is bounded even
     when the side turns out to be large.
     """
-    n = df.limit(max_rows + 1).count()
+    n = _ROWS_SEEN.get(df)
+    if n is None:
+        n = df.limit(BROADCAST_MAX_ROWS + 1).count()
+        _ROWS_SEEN[df] = n
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -37,10 +47,17 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 10_0
     driver has a proven bound. The per-key count is a partial aggregation, so
     the hot keys themselves never pile up in one task.
     """
+    seen = _HOT_SEEN.setdefault(df, {})
+    if (key, max_keys, min_rows) in seen:
+        return seen[(key, max_keys, min_rows)]
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    bar = max(total / max_keys, min_rows)
-    return [r[0] for r in counts.where(F.col("__n") > F.lit(bar)).select(key).collect()]
+    total = counts.agg(F.sum("__n")).scalar()
+    over = F.col("__n") > F.greatest(total / F.lit(max_keys), F.lit(min_rows))
+    # The total is a scalar subquery (a global aggregate with partial sums), so
+    # one action both sums and filters; only keys over the bar reach the driver.
+    hot = [r[0] for r in counts.withColumn("__hot", over).where("__hot").select(key).collect()]
+    seen[(key, max_keys, min_rows)] = hot
+    return hot
 
 
 def join_splitting_hot_keys(big: DataFrame, other: DataFrame, key: str, how: str = "inner",

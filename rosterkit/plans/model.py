@@ -167,18 +167,65 @@ def write_clean(clean: DataFrame, path: str) -> DataFrame:
 
     The six builders then read only the columns each needs instead of
     re-scanning and re-parsing the extract. ``path`` must not exist yet.
-
-    An input split into fewer partitions than the session has cores (a small
-    file with one row group) is spread round-robin first, so the table and
-    every job reading it use all cores; large inputs are written as they are.
     """
-    cores = clean.sparkSession.sparkContext.defaultParallelism
-    if clean.rdd.getNumPartitions() < cores:
-        clean = clean.repartition(cores)
     clean.write.parquet(path)
     return clean.sparkSession.read.schema(CLEAN_SCHEMA_DDL).parquet(path)
 
 
+def write_staged_clean(extract: DataFrame, path: str) -> DataFrame:
+    """Stage, clean and write the extract in one projection; return the
+    cleaned staged rows read back.
+
+    Every row is tagged with its outcome (staged or rejected) in the same
+    projection that parses its dates, and the output is partitioned by
+    outcome, so dates are parsed once per row, the work runs wherever the
+    rows are (a filter would be pushed below any repartition), and readers of
+    the staged rows prune the rejected partition at planning time.
+    """
+    from rosterkit.plans.clean import clean_expressions
+    from rosterkit.sources.extract import tag_rows
+
+    tagged = tag_rows(extract)
+    cleaned = tagged.select(*[e.alias(n) for n, e in clean_expressions().items()], "outcome")
+    cleaned.write.partitionBy("outcome").parquet(path)
+    spark = extract.sparkSession
+    rows = spark.read.schema(CLEAN_SCHEMA_DDL + ", outcome string").parquet(path)
+    return rows.where(F.col("outcome") == "staged").drop("outcome")
+
+
+_TABLE_FIELDS = ("department", "job_title", "location", "education_level", "employee", "employee_job_history")
+
+
+class MaterializedOnUse(Model):
+    """A model whose tables are written to the shared checkpoint folder the
+    first time a job reads them, and read from there afterwards.
+
+    A report that references a table several times (a join split into hot
+    and cold keys, a check and its report) computes it once, while tables a
+    job never reads are never built.
+    """
+
+    def __getattribute__(self, name: str):
+        if name in _TABLE_FIELDS:
+            stored = object.__getattribute__(self, "__dict__").setdefault("_stored", {})
+            if name not in stored:
+                from rosterkit.session import materialize
+
+                stored[name] = materialize(object.__getattribute__(self, name))
+            return stored[name]
+        return object.__getattribute__(self, name)
+
+    def replace(self, **tables: DataFrame) -> Model:
+        current = {n: object.__getattribute__(self, n) for n in _TABLE_FIELDS}
+        current.update(tables)
+        return MaterializedOnUse(**current)
+
+
+def materialize_model(m: Model) -> Model:
+    """The model with each table materialized on first use."""
+    return MaterializedOnUse(**{n: getattr(m, n) for n in _TABLE_FIELDS})
+
+
 def build_model(clean: DataFrame) -> Model:
     """All six tables in dependency order from the same cleaned rows."""
     department = build_department(clean)

@@ -12,11 +12,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterkit.operators import access as A
+from rosterkit.operators import checks as K
+from rosterkit.operators import positions as PP
+from rosterkit.plans import access as PA
+from rosterkit.plans import audit as AU
 from rosterkit.plans import clean as C
+from rosterkit.plans import feed as FD
+from rosterkit.plans import incremental as INC
+from rosterkit.plans import load as L
 from rosterkit.plans import model as M
 from rosterkit.plans import reports as R
+from rosterkit.plans import search as SR
+from rosterkit.plans import titles as TT
 from rosterkit.session import work_path
+from rosterkit.sources import deliveries as DL
 from rosterkit.sources import extract as X
+from rosterkit.sources import feeds
+from rosterkit.sources.tables import publish_tables, read_published
+from rosterkit.spec import EMPLOYEE_ID_PATTERN, LOOKUPS, MODEL_TABLES
+from rosterkit.streaming import events as SE
+from rosterkit.streaming import headcount as SH
+from rosterkit.streaming import ingest as SI
+from rosterkit.streaming import searches as SS
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -32,12 +50,15 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows written once to the shared work folder and read back."""
-    return M.write_clean(clean_rows(spark, data_dir), work_path(spark, "clean"))
+    """Cleaned staged rows written once to the shared work folder and read back."""
+    return M.write_staged_clean(X.read_extract(spark, _path(data_dir, "hr_extract")), work_path(spark, "clean"))
 
 
 def model(spark: SparkSession, data_dir: str) -> M.Model:
-    return M.build_model(clean_table(spark, data_dir))
+    """The six tables built from the extract and checkpointed, so every
+    report that references a table several times reads it instead of
+    rebuilding it."""
+    return M.materialize_model(M.build_model(clean_table(spark, data_dir)))
 
 
 # ------------------------------------------------------------------ staging
@@ -149,8 +170,7 @@ def record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = staged_rows(spark, data_dir)
-    clean = M.write_clean(C.clean_staging(staged), work_path(spark, "clean"))
+    clean = clean_table(spark, data_dir)
     return R.dataset_profile(clean, M.build_model(clean))
 
 
@@ -176,9 +196,6 @@ def approx_distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ checks
 
-from rosterkit.operators import checks as K  # noqa: E402
-from rosterkit.plans import load as L  # noqa: E402
-from rosterkit.spec import EMPLOYEE_ID_PATTERN, LOOKUPS, MODEL_TABLES  # noqa: E402
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,9 +250,6 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ access policy
 
-from rosterkit.operators import access as A  # noqa: E402
-from rosterkit.plans import access as PA  # noqa: E402
-from rosterkit.sources import feeds  # noqa: E402
 
 # Role whose listings and projection the registered access jobs show.
 SAMPLE_ROLE = "general_reader"
@@ -275,18 +289,14 @@ def publish_role_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def register_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model, then name the three views over the published tables."""
-    from rosterkit.sources.tables import publish_tables, read_published
-    from rosterkit.spec import MODEL_TABLES as _TABLES
-
     root = work_path(spark, "model")
     publish_tables(model(spark, data_dir).tables(), root)
-    tables = read_published(spark, root, {t.name: t.schema for t in _TABLES})
+    tables = read_published(spark, root, {t.name: t.schema for t in MODEL_TABLES})
     return PA.register_views(M.Model(**tables))
 
 
 # ------------------------------------------------------------------ title edits
 
-from rosterkit.plans import titles as TT  # noqa: E402
 
 
 def title_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,8 +329,6 @@ def apply_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ change feed
 
-from rosterkit.operators import positions as PP  # noqa: E402
-from rosterkit.plans import feed as FD  # noqa: E402
 
 
 def _checked_events(spark: SparkSession, data_dir: str, m: M.Model) -> DataFrame:
@@ -353,7 +361,6 @@ def close_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ batch searches
 
-from rosterkit.plans import search as SR  # noqa: E402
 
 
 def search_job_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,9 +373,6 @@ def unmatched_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ deliveries
 
-from rosterkit.plans import audit as AU  # noqa: E402
-from rosterkit.plans import incremental as INC  # noqa: E402
-from rosterkit.sources import deliveries as DL  # noqa: E402
 
 
 def change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,11 +397,6 @@ def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
-from rosterkit.sources.tables import publish_tables, read_published  # noqa: E402
-from rosterkit.streaming import events as SE  # noqa: E402
-from rosterkit.streaming import headcount as SH  # noqa: E402
-from rosterkit.streaming import ingest as SI  # noqa: E402
-from rosterkit.streaming import searches as SS  # noqa: E402
 
 
 def published_model(spark: SparkSession, data_dir: str) -> M.Model:

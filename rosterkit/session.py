@@ -58,10 +58,15 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, write it as a Parquet table in the shared
+    checkpoint folder, and return the table read back.
 
-    Later actions and retried tasks read the checkpoint files instead of
-    recomputing, so values that depend on partition layout stay fixed.
+    This cuts the lineage like a checkpoint but computes the plan a single
+    time (an eager RDD checkpoint runs it twice), stores it column-wise, and
+    gives the planner real file sizes. Later actions and retried tasks read
+    the files, so values that depend on partition layout stay fixed.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "table")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -19,8 +19,18 @@ from rosterkit.spec import EXTRACT_DATE_COLUMNS, EXTRACT_SCHEMA, REJECT_COLUMNS,
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read the extract with its declared schema (nothing inferred)."""
-    return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
+    """Read the extract with its declared schema (nothing inferred).
+
+    Date parsing is the costliest per-row step of every job, so an extract
+    split into fewer partitions than the session has cores (a small file with
+    a single row group) is spread round-robin before anything is parsed;
+    large extracts are read as they are.
+    """
+    df = spark.read.schema(EXTRACT_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def reject_reason(date_columns=EXTRACT_DATE_COLUMNS, parsed: str = "__parsed_{}") -> Column:
