@@ -4,11 +4,11 @@ was applied so reruns and restarts change nothing."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterkit.operators import positions as P
 from rosterkit.plans.model import MODEL_SQL
+from rosterkit.session import materialize
 
 _LEDGER_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())])
 
@@ -35,7 +35,7 @@ def apply_position_feed(
     spark = history.sparkSession
     ledger = f"{state_root}/applied_events"
     fresh = events.join(applied_event_ids(spark, ledger), "event_id", "left_anti")
-    checked = P.with_event_checks(fresh, employee, titles)
+    checked = materialize(P.with_event_checks(fresh, employee, titles))
     P.event_rejects(checked).write.mode("append").parquet(f"{state_root}/rejects")
     valid = P.valid_events(checked, kinds)
     result = P.apply_events(history, valid)

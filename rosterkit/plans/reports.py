@@ -9,7 +9,7 @@ employee rather than one per position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions.dates import status_label
@@ -220,7 +220,7 @@ def department_workforce(m: Model) -> DataFrame:
     """Per department: current positions, share of all of them, mean salary.
 
     History is reduced to one row per employee before the join, and the share
-    uses a total over the per-department rows only.
+    divides by a scalar-subquery total over the per-department rows.
     """
     per_emp = _open_positions_per_employee(m.employee_job_history).join(m.employee.select("emp_id", "dept_id"), "emp_id")
     per_dept = per_emp.groupBy("dept_id").agg(
@@ -228,7 +228,7 @@ def department_workforce(m: Model) -> DataFrame:
         F.sum("__salary_sum").alias("__salary_sum"),
         F.sum("__salary_n").alias("__salary_n"),
     ).join(broadcast_if_small(m.department), "dept_id")
-    total = F.sum("headcount").over(Window.partitionBy())
+    total = per_dept.agg(F.sum("headcount")).scalar()
     share = F.round(F.col("headcount").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 1).cast("double")
     return per_dept.select(
         F.col("dept_nm").alias("department"),
