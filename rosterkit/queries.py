@@ -290,7 +290,7 @@ def publish_role_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model, then name the three views over the published tables."""
     root = work_path(spark, "model")
-    publish_tables(model(spark, data_dir).tables(), root)
+    publish_tables(M.build_model(clean_table(spark, data_dir)).tables(), root)
     tables = read_published(spark, root, {t.name: t.schema for t in MODEL_TABLES})
     return PA.register_views(M.Model(**tables))
 
@@ -402,7 +402,7 @@ def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_model(spark: SparkSession, data_dir: str) -> M.Model:
     """The model built once, published, and read back: fixed for a stream's run."""
     root = work_path(spark, "model")
-    publish_tables(model(spark, data_dir).tables(), root)
+    publish_tables(M.build_model(clean_table(spark, data_dir)).tables(), root)
     return M.Model(**read_published(spark, root, {t.name: t.schema for t in MODEL_TABLES}))
 
 

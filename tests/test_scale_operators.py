@@ -49,7 +49,7 @@ def test_dense_ids_start_column(spark):
 
 def test_next_non_null_within_key_across_partitions(spark, many_partitions):
     df = _skewed_rows(spark)
-    got = next_non_null_within_key(df, "k", [F.col("seq").asc()], "v", "nxt").select("k", "seq", "nxt")
+    got = next_non_null_within_key(df, "k", [F.col("seq")], "v", "nxt").select("k", "seq", "nxt")
     later = Window.partitionBy("k").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
     want = df.withColumn("nxt", F.first("v", ignorenulls=True).over(later)).select("k", "seq", "nxt")
     assert sorted(got.collect()) == sorted(want.collect())
