@@ -1,9 +1,9 @@
 """Appending monthly deliveries of the extract to staging, exactly once each.
 
-Every delivery is written into its own attempt folder and then recorded in a
-ledger. Readers see only recorded attempts, so a stop between the write and
-the ledger entry leaves an unrecorded folder that nobody reads, and the
-restart writes the delivery again under a new attempt.
+Deliveries are written into an attempt folder (one sub-folder each) and then
+recorded in a ledger. Readers see only recorded folders, so a stop
+between the write and a ledger entry leaves an unrecorded folder that nobody
+reads, and the restart writes that delivery again under a new attempt.
 """
 
 from __future__ import annotations
@@ -30,41 +30,37 @@ def appended_deliveries(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], _LEDGER_SCHEMA)
 
 
-def append_delivery(extract: DataFrame, batch_id: int, root: str) -> str:
-    """Parse and write one delivery (staged and quarantined rows together,
-    with their outcome as a column that readers filter on), then record it.
-    Returns the attempt folder."""
-    spark = extract.sparkSession
-    path = f"{root}/deliveries/delivery-{batch_id}-{uuid.uuid4().hex[:12]}"
-    tag_rows(extract.where(F.col("batch_id") == F.lit(batch_id))).write.parquet(path)
-    entry = spark.createDataFrame([(batch_id, path)], _LEDGER_SCHEMA)
-    entry.coalesce(1).write.json(f"{root}/_ledger/delivery-{batch_id}-{uuid.uuid4().hex[:8]}")
-    return path
-
-
 def append_deliveries(extract: DataFrame, root: str) -> list[int]:
     """Append every delivery not yet in the ledger, in ascending batch_id.
 
-    The delivery list is one row per batch id (a handful per year), so it is
-    gathered to drive the loop; the rows themselves stay in Spark.
+    The pending deliveries are parsed and written in one pass over the
+    extract, one folder per delivery, and then recorded together in one
+    ledger file (a single file appears whole or not at all). Only recorded
+    folders are read, so a stop before the entry leaves them invisible, and
+    the rerun writes them again under a new attempt. The delivery list is one
+    row per batch id.
     """
     spark = extract.sparkSession
     done = {r[0] for r in appended_deliveries(spark, root).select("batch_id").collect()}
-    batches = sorted(r[0] for r in extract.select("batch_id").distinct().collect())
-    appended = []
-    for b in batches:
-        if b in done:
-            continue
-        append_delivery(extract, b, root)
-        appended.append(b)
-    return appended
+    pending_rows = extract.where(~F.col("batch_id").isin(sorted(done))) if done else extract
+    pending = sorted(r[0] for r in pending_rows.select("batch_id").distinct().collect())
+    if not pending:
+        return []
+    attempt = f"{root}/deliveries/attempt-{uuid.uuid4().hex[:12]}"
+    tagged = tag_rows(pending_rows).withColumn("delivery", F.col("batch_id"))
+    tagged.write.partitionBy("delivery").parquet(attempt)
+    entries = spark.createDataFrame([(b, f"{attempt}/delivery={b}") for b in pending], _LEDGER_SCHEMA)
+    entries.coalesce(1).write.json(f"{root}/_ledger/through-{pending[-1]}-{uuid.uuid4().hex[:8]}")
+    return pending
 
 
 def _recorded(spark: SparkSession, root: str) -> DataFrame | None:
     paths = [r[0] for r in appended_deliveries(spark, root).orderBy("batch_id").select("path").collect()]
     if not paths:
         return None
-    return spark.read.schema(TAGGED_SCHEMA).parquet(*paths)
+    # Partition inference is off: each recorded folder holds one delivery's
+    # files, whose rows carry their batch_id.
+    return spark.read.schema(TAGGED_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
 
 
 def read_staging(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,8 @@ def _deliveries(spark):
 
 def test_append_deliveries_once_each(spark, scratch):
     extract = _deliveries(spark)
-    assert DL.append_deliveries(extract, scratch) == [1, 2, 3]
+    assert DL.append_deliveries(extract.where(F.col("batch_id") == 1), scratch) == [1]
+    assert DL.append_deliveries(extract, scratch) == [2, 3]
     assert DL.append_deliveries(extract, scratch) == []
     staged = DL.read_staging(spark, scratch).collect()
     assert Counter(map(tuple, staged)) == Counter(map(tuple, X.stage_rows(extract).collect()))
