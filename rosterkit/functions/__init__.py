@@ -2,12 +2,12 @@
 built-in expressions, so everything stays inside whole-stage code generation."""
 
 from rosterkit.functions.dates import open_ended, parse_padded_date, status_label
-from rosterkit.functions.patterns import like_literal_prefix, like_pattern_for_spark, matches_pattern
+from rosterkit.functions.patterns import like_is_literal, like_pattern_for_spark, matches_pattern
 from rosterkit.functions.text import correct_values, null_tokens, ordinal_rank, trim_spaces
 
 __all__ = [
     "correct_values",
-    "like_literal_prefix",
+    "like_is_literal",
     "like_pattern_for_spark",
     "matches_pattern",
     "null_tokens",

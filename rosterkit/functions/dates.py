@@ -32,12 +32,6 @@ def parse_padded_date(c: Column | str) -> Column:
     return parse_iso_date(strip_blanks(c))
 
 
-def date_text_is_bad(c: Column | str) -> Column:
-    """True when the text is present but does not parse as a padded ISO date."""
-    c = _col(c)
-    return c.isNotNull() & parse_padded_date(c).isNull()
-
-
 def open_ended(c: Column | str, threshold: str) -> Column:
     """NULL for dates on or after ``threshold`` (sentinels meaning "still open")."""
     c = _col(c)
