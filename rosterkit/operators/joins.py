@@ -24,12 +24,13 @@ _HOT_SEEN: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDiction
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    The count stops after ``max_rows + 1`` rows, so the check is bounded even
-    when the side turns out to be large.
+    The count is exact and partial per task (one row per task crosses the
+    shuffle), and remembered for the DataFrame, so a lookup joined several
+    times in one job is counted once.
     """
     n = _ROWS_SEEN.get(df)
     if n is None:
-        n = df.limit(BROADCAST_MAX_ROWS + 1).count()
+        n = df.agg(F.count(F.lit(1))).first()[0]
         _ROWS_SEEN[df] = n
     return F.broadcast(df) if n <= max_rows else df
 

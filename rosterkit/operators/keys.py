@@ -47,7 +47,9 @@ def assign_dense_ids(
        partition count, not the data size.
     """
     order = list(order)
-    n = df.limit(SINGLE_TASK_MAX_ROWS + 1).count()
+    # An exact count: each task sends one partial count, whereas a limit
+    # would ship up to the limit's rows from every task to one reducer.
+    n = df.agg(F.count(F.lit(1))).first()[0]
     if n <= SINGLE_TASK_MAX_ROWS:
         # Size checked: small enough for one task, and the order is total, so a
         # recomputed partition gets the same ids.
