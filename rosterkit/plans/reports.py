@@ -257,6 +257,24 @@ def location_distribution(m: Model) -> DataFrame:
     )
 
 
+def office_year_positions(m: Model) -> DataFrame:
+    """Positions started per office and calendar year (current and past), for
+    space planning: the office is the employee's. History is counted per
+    (employee, year) before joining, so the join carries one row per
+    employee-year rather than one per position."""
+    per_emp_year = (
+        m.employee_job_history.where(F.col("start_dt").isNotNull())
+        .groupBy("emp_id", F.year("start_dt").alias("start_year"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    per_office = per_emp_year.join(m.employee.select("emp_id", "location_id"), "emp_id").groupBy(
+        "location_id", "start_year"
+    ).agg(F.sum("__n").alias("positions_started"))
+    return per_office.join(broadcast_if_small(m.location), "location_id").select(
+        F.col("location_nm").alias("location"), "start_year", F.col("positions_started").cast("long")
+    )
+
+
 def multiple_open_positions(history: DataFrame) -> DataFrame:
     """Employees holding more than one open position."""
     return (
@@ -432,3 +450,11 @@ WHERE like_escape(lower(e.emp_nm),
                   lower(""" + DUCKDB_PATTERN.format(p="(SELECT replace(lower(nm), ' ', '_') FROM sample)") + """), '\\')
 ORDER BY h.start_dt ASC NULLS LAST
 """
+
+
+OFFICE_YEAR_POSITIONS_SQL = MODEL_SQL + """
+SELECT l.location_nm AS location, CAST(year(h.start_dt) AS INTEGER) AS start_year, count(*) AS positions_started
+FROM employee_job_history h JOIN employee e ON e.emp_id = h.emp_id JOIN location l ON l.location_id = e.location_id
+WHERE h.start_dt IS NOT NULL
+GROUP BY l.location_nm, year(h.start_dt)
+"""

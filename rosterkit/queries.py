@@ -186,6 +186,10 @@ def location_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.location_distribution(model(spark, data_dir))
 
 
+def office_year_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.office_year_positions(model(spark, data_dir))
+
+
 def multiple_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.multiple_open_positions(model(spark, data_dir).employee_job_history)
 

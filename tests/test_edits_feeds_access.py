@@ -1,4 +1,7 @@
-"""Ordered replays checked against straightforward one-at-a-time replays."""
+"""Ordered replays checked against straightforward one-at-a-time replays.
+
+Titles, employees, events and roles here are made up for the tests.
+"""
 
 import datetime as dt
 import decimal

@@ -68,6 +68,7 @@ def _cases(x):
         "location_distribution": (lambda: R.location_distribution(m), R.LOCATION_DISTRIBUTION_SQL),
         "multiple_open_positions": (lambda: R.multiple_open_positions(m.employee_job_history),
                                     R.MULTIPLE_OPEN_POSITIONS_SQL),
+        "office_year_positions": (lambda: R.office_year_positions(m), R.OFFICE_YEAR_POSITIONS_SQL),
         "check_not_null": (lambda: K.check_not_null(m.tables(), MODEL_TABLES), L.CHECK_NOT_NULL_SQL),
         "check_primary_key": (lambda: K.check_primary_key(m.tables(), MODEL_TABLES), L.CHECK_PRIMARY_KEY_SQL),
         "check_unique": (lambda: K.check_unique(m.tables(), LOOKUPS), L.CHECK_UNIQUE_SQL),
@@ -107,8 +108,8 @@ CASES = [
     "staging", "rejects", "clean", "cleaning_changes", "department", "job_title", "location", "education_level",
     "employee", "history", "employee_public", "employee_full", "flat_export", "headcount", "position_counts",
     "record_type_counts", "dataset_profile", "department_workforce", "title_distribution", "location_distribution",
-    "multiple_open_positions", "check_not_null", "check_primary_key", "check_unique", "check_foreign_key",
-    "check_domain", "check_key_format", "check_dependency", "unresolved_lookup_rows", "load_reconciliation",
+    "multiple_open_positions", "office_year_positions", "check_not_null", "check_primary_key", "check_unique",
+    "check_foreign_key", "check_domain", "check_key_format", "check_dependency", "unresolved_lookup_rows", "load_reconciliation",
     "effective_privileges", "access_check", "column_privileges", "table_privileges", "title_insert",
     "title_delete", "title_delete_restrict", "event_rejects", "apply_events", "change_positions",
     "close_positions", "search_batch", "unmatched", "change_audit", "snapshot_sizes",
