@@ -21,6 +21,19 @@ _ROWS_SEEN: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDiction
 _HOT_SEEN: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
+def row_count(df: DataFrame) -> int:
+    """Exact row count (one partial count per task), remembered per DataFrame."""
+    n = _ROWS_SEEN.get(df)
+    if n is None:
+        n = df.agg(F.count(F.lit(1))).first()[0]
+        _ROWS_SEEN[df] = n
+    return n
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    return row_count(df) <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
@@ -28,11 +41,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     shuffle), and remembered for the DataFrame, so a lookup joined several
     times in one job is counted once.
     """
-    n = _ROWS_SEEN.get(df)
-    if n is None:
-        n = df.agg(F.count(F.lit(1))).first()[0]
-        _ROWS_SEEN[df] = n
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def decode(df: DataFrame, dim: DataFrame, key: str, how: str = "inner", checked: bool = True) -> DataFrame:

@@ -119,7 +119,9 @@ def headcount(m: Model) -> DataFrame:
 def _history_rows_for(m: Model, employees: DataFrame, names: dict[str, str], extra: list[str] = ()) -> DataFrame:
     """History rows of the given employees with their current attributes."""
     emp = employees.select("emp_id", "emp_nm", "dept_id", "manager_nm")
-    rows = m.employee_job_history.join(emp, "emp_id")
+    # The selected employees are usually few: broadcast them (after a size
+    # check) so the history is scanned once and never shuffled for a lookup.
+    rows = m.employee_job_history.join(broadcast_if_small(emp), "emp_id")
     rows = rows.join(broadcast_if_small(m.job_title), "title_id").join(broadcast_if_small(m.department), "dept_id")
     return rows.select(
         *extra,
