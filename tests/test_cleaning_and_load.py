@@ -217,3 +217,21 @@ def test_sort_places_nulls_last(spark):
     )
     assert [r["employee_name"] for r in R.roster(m).collect()] == ["B", "a", "b"]
     assert R.roster(m).where(F.col("employee_name").isNull()).count() == 0
+
+
+def test_staging_write_splits_rows_once(spark, scratch):
+    from collections import Counter
+
+    ext = extract_rows(
+        spark,
+        {"emp_id": "E1"},
+        {"emp_id": "E1"},
+        {"emp_id": "E2", "start_dt": "02/30/2020"},
+        {"emp_id": "E3", "end_dt": " 2100-07-18\t"},
+    )
+    X.write_staging(ext, scratch + "/staging")
+    staged = X.read_staged(spark, scratch + "/staging").collect()
+    rejected = X.read_quarantine(spark, scratch + "/staging").collect()
+    assert Counter(map(tuple, staged)) == Counter(map(tuple, X.stage_rows(ext).collect()))
+    assert Counter(map(tuple, rejected)) == Counter(map(tuple, X.rejected_rows(ext).collect()))
+    assert len(staged) == 3 and [r["reason"] for r in rejected] == ["bad_start_dt"]
