@@ -42,10 +42,12 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows whose dates parse, with typed dates."""
     return X.stage_rows(X.read_extract(spark, _path(data_dir, "hr_extract")))
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows cleaned as the load cleans them (lazy)."""
     return C.clean_staging(staged_rows(spark, data_dir))
 
 
@@ -88,48 +90,59 @@ def cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ builders
 
 def build_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department lookup: distinct trimmed names, ids in binary name order."""
     return M.build_department(clean_rows(spark, data_dir))
 
 
 def build_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job-title lookup: distinct trimmed titles, ids in binary name order."""
     return M.build_job_title(clean_rows(spark, data_dir))
 
 
 def build_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Office lookup: one row per location with its smallest (city, state) pair."""
     return M.build_location(clean_rows(spark, data_dir))
 
 
 def build_education_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Education lookup: ids by attainment, unknown labels last by name."""
     return M.build_education_level(clean_rows(spark, data_dir))
 
 
 def build_employee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee table: each person's latest cleaned row with lookup keys."""
     return model(spark, data_dir).employee
 
 
 def build_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history: one row per staged position with its title key."""
     return model(spark, data_dir).employee_job_history
 
 
 # ------------------------------------------------------------------ reports
 
 def employee_public(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staff with title, department, office and education; no salary."""
     return R.employee_public(model(spark, data_dir))
 
 
 def employee_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staff with their open position's title, salary and dates."""
     return R.employee_full(model(spark, data_dir))
 
 
 def flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model flattened back to one row per position, ordered by id and start."""
     return R.flat_export(model(spark, data_dir), ordered=True)
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current staff with title and department, by department then name."""
     return R.roster(model(spark, data_dir))
 
 
 def headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows per department, largest first."""
     return R.headcount(model(spark, data_dir))
 
 
@@ -162,39 +175,48 @@ def search_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All, current and past positions in one row."""
     return R.position_counts(model(spark, data_dir).employee_job_history)
 
 
 def record_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows per record type (Current or Historical)."""
     return R.record_type_counts(model(spark, data_dir).employee_job_history)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row profile: sizes, hire-year range, salary range, mean current salary."""
     clean = clean_table(spark, data_dir)
     return R.dataset_profile(clean, M.build_model(clean))
 
 
 def department_workforce(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department: current positions, share of all, mean salary."""
     return R.department_workforce(model(spark, data_dir))
 
 
 def title_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions per title over the whole history."""
     return R.title_distribution(model(spark, data_dir))
 
 
 def location_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions per office over the whole history."""
     return R.location_distribution(model(spark, data_dir))
 
 
 def office_year_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions started per office and calendar year."""
     return R.office_year_positions(model(spark, data_dir))
 
 
 def multiple_open_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees holding more than one open position."""
     return R.multiple_open_positions(model(spark, data_dir).employee_job_history)
 
 
 def approx_distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct employees per trimmed department name."""
     return R.approx_distinct_employees(staged_rows(spark, data_dir))
 
 
@@ -203,39 +225,48 @@ def approx_distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every required column of the six tables."""
     return K.check_not_null(model(spark, data_dir).tables(), MODEL_TABLES)
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL or repeated primary-key values of the six tables."""
     return K.check_primary_key(model(spark, data_dir).tables(), MODEL_TABLES)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated names in the four lookups."""
     return K.check_unique(model(spark, data_dir).tables(), LOOKUPS)
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References with no parent row, per child column and value."""
     return K.check_foreign_key(model(spark, data_dir).tables(), MODEL_TABLES)
 
 
 def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned values too long for their column, and salaries too large."""
     return L.check_domain(clean_rows(spark, data_dir))
 
 
 def check_key_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee ids that are not E followed by nine digits."""
     return K.check_key_format(staged_rows(spark, data_dir), "emp_id", EMPLOYEE_ID_PATTERN)
 
 
 def check_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offices whose rows disagree on city or state."""
     return K.check_dependency(clean_rows(spark, data_dir), "location", ["city", "state"])
 
 
 def unresolved_lookup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per lookup whose value finds no lookup row."""
     clean = clean_table(spark, data_dir)
     return L.unresolved_lookup_rows(clean, M.build_model(clean))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged input reconciled with the built model, check by check."""
     clean = clean_table(spark, data_dir)
     return L.reconcile(clean, M.build_model(clean))
 
@@ -260,19 +291,23 @@ SAMPLE_ROLE = "general_reader"
 
 
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rights each role holds per column after replaying the policy."""
     return A.effective_privileges(feeds.policy_events(spark, data_dir), feeds.object_columns(spark, data_dir))
 
 
 def access_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged access request, allowed or denied."""
     rights = effective_privileges(spark, data_dir)
     return A.check_access(feeds.access_requests(spark, data_dir), rights, feeds.object_columns(spark, data_dir))
 
 
 def column_privilege_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column-level rights of the sample role, ordered."""
     return A.column_privileges(effective_privileges(spark, data_dir), SAMPLE_ROLE)
 
 
 def table_privilege_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-object grants the sample role still holds."""
     return A.table_privileges(feeds.policy_events(spark, data_dir), SAMPLE_ROLE)
 
 
@@ -285,6 +320,7 @@ def role_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_role_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per role, a copy of each readable table or view with permitted columns only."""
     return PA.publish_role_datasets(
         model(spark, data_dir), feeds.policy_events(spark, data_dir), feeds.object_columns(spark, data_dir),
         work_path(spark, "role-datasets"),
@@ -304,27 +340,33 @@ def register_model_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job titles after the logged inserts (new names only, ids in request order)."""
     return TT.title_insert_batch(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
 
 
 def title_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job titles after the insert batch, skipping present or repeated names."""
     return TT.title_insert_batch(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
 
 
 def title_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job titles after the logged renames, replayed in order."""
     return TT.title_update(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
 
 
 def title_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job titles after the logged deletes, ignoring references."""
     return TT.title_delete(model(spark, data_dir).job_title, feeds.title_requests(spark, data_dir))
 
 
 def title_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete requests that must be refused because history uses the title."""
     m = model(spark, data_dir)
     return TT.title_delete_restrict(m.job_title, m.employee_job_history, feeds.title_requests(spark, data_dir))
 
 
 def apply_title_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay all title requests in order with refusals; write outcomes and the table."""
     m = model(spark, data_dir)
     return TT.apply_title_requests(
         m.job_title, m.employee_job_history, feeds.title_requests(spark, data_dir), work_path(spark, "titles")
@@ -340,10 +382,12 @@ def _checked_events(spark: SparkSession, data_dir: str, m: M.Model) -> DataFrame
 
 
 def position_event_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change-feed events that cannot be applied, with the first broken rule."""
     return PP.event_rejects(_checked_events(spark, data_dir, model(spark, data_dir)))
 
 
 def apply_position_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history after applying the change feed once, with a ledger and quarantine."""
     m = model(spark, data_dir)
     return FD.apply_position_feed(
         m.employee_job_history, m.employee, m.job_title, feeds.position_events(spark, data_dir),
@@ -352,12 +396,14 @@ def apply_position_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history after applying the valid job changes."""
     m = model(spark, data_dir)
     valid = PP.valid_events(_checked_events(spark, data_dir, m), ("CHANGE",))
     return PP.apply_events(m.employee_job_history, valid)
 
 
 def close_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history after ending open positions at each leaver's earliest leave date."""
     m = model(spark, data_dir)
     leaves = PP.valid_events(_checked_events(spark, data_dir, m), ("LEAVE",))
     return PP.close_positions(m.employee_job_history, leaves)
@@ -368,10 +414,12 @@ def close_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_job_history_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged name search answered at once, tagged by search."""
     return SR.search_batch(model(spark, data_dir), feeds.name_searches(spark, data_dir))
 
 
 def unmatched_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged name searches that match no employee."""
     return SR.unmatched_searches(model(spark, data_dir), feeds.name_searches(spark, data_dir))
 
 
@@ -380,6 +428,7 @@ def unmatched_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees inserted, updated or deleted by the latest delivery."""
     return AU.change_audit(clean_table(spark, data_dir))
 
 
@@ -391,11 +440,13 @@ def stage_delivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history after merging every delivery with stable ids."""
     path = INC.merge_deliveries(clean_table(spark, data_dir), work_path(spark, "merge"))
     return spark.read.schema(M.JOB_HISTORY.schema).parquet(f"{path}/employee_job_history")
 
 
 def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model sizes after each delivery."""
     return INC.snapshot_sizes(clean_table(spark, data_dir))
 
 
@@ -411,24 +462,28 @@ def published_model(spark: SparkSession, data_dir: str) -> M.Model:
 
 
 def stream_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging built by streaming the extract (resumable)."""
     out = work_path(spark, "stream-ingest")
     SI.ingest_extract(spark, data_dir, out)
     return SI.ingested_staging(spark, out)
 
 
 def stream_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount maintained while the extract streams in."""
     out = work_path(spark, "stream-headcount")
     SH.stream_headcount(spark, data_dir, out)
     return SH.final_headcount(spark, data_dir, out)
 
 
 def stream_name_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name searches answered as they stream in."""
     out = work_path(spark, "stream-searches")
     SS.answer_search_stream(spark, data_dir, published_model(spark, data_dir), out)
     return SS.streamed_answers(spark, out)
 
 
 def stream_position_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history with the change feed applied as a stream."""
     out = work_path(spark, "stream-events")
     m = published_model(spark, data_dir)
     SE.apply_event_stream(spark, data_dir, m, out)
