@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join ships to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 # Results of size checks and hot-key scans, remembered per DataFrame object so
 # a job that joins the same lookup many times counts it once.
