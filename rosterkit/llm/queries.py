@@ -4,11 +4,14 @@ production parameters, to the whole of its table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterkit.llm.decontamination import contamination
 from rosterkit.llm.near_duplicates import near_duplicates
 from rosterkit.llm.packing import pack
 from rosterkit.llm.repeated_passages import repeated_passage_report
+from rosterkit.llm.url_filter import SITE_RULES, judge_urls
+from rosterkit.llm.vector_search import search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +36,16 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of earlier ones."""
     return repeated_passage_report(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which crawled pages the site rules allow."""
+    rules = spark.createDataFrame(SITE_RULES, "host string, path string, verdict string")
+    urls = _table(spark, folder, "pages").select(F.col("page_id").alias("id"), "url")
+    return judge_urls(urls, rules).withColumnRenamed("id", "page_id")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return search(vectors, vectors.where(F.col("vec_id") % 20 == 0))

@@ -32,7 +32,7 @@ BUCKET_BYTES = 16 << 20
 _VALUES = np.random.default_rng(50).integers(1, 2**64 - 1, 256, dtype=np.uint64)
 _FIELDS = {"rank": "<u8", "context": "<u4", "doc": "<i8", "start": "<u4", "end": "<u4"}
 _SPANS = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-_FOUND = "doc_id long, covered binary, open binary"
+_FOUND = "doc_id long, span long, open boolean"
 
 
 class _Names:
@@ -59,18 +59,24 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
-def _pack(columns: dict[str, np.ndarray]) -> bytes:
-    return b"".join(columns[k].astype(kind).tobytes() for k, kind in _FIELDS.items())
+def _pack(runs: dict[str, np.ndarray]) -> bytes:
+    """Runs as bytes, the first byte of every number before all second ones, as
+    the upper bytes are mostly equal and so compress to nothing in a shuffle."""
+    runs = runs | {"end": runs["end"] - runs["start"]}
+    columns = (runs[k].astype(kind) for k, kind in _FIELDS.items())
+    return b"".join(c.view("u1").reshape(len(c), -1).T.tobytes() for c in columns)
 
 
 def _unpack(parts: Iterable[bytes]) -> dict[str, np.ndarray]:
-    width, found = sum(np.dtype(k).itemsize for k in _FIELDS.values()), {k: [np.empty(0, kind)] for k, kind in _FIELDS.items()}
+    width = sum(np.dtype(k).itemsize for k in _FIELDS.values())
+    found = {k: [np.empty(0, kind)] for k, kind in _FIELDS.items()}
     for part in parts:
-        at, n = 0, len(part) // width
+        planes, at = np.frombuffer(part, "u1").reshape(width, -1), 0
         for k, kind in _FIELDS.items():
-            found[k].append(np.frombuffer(part, kind, n, at))
-            at += n * np.dtype(kind).itemsize
-    return {k: np.concatenate(v) for k, v in found.items()}
+            found[k].append(np.ascontiguousarray(planes[at : at + np.dtype(kind).itemsize].T).view(kind).ravel())
+            at += np.dtype(kind).itemsize
+    runs = {k: np.concatenate(v) for k, v in found.items()}
+    return runs | {"end": runs["end"] + runs["start"]}
 
 
 def _take(columns: dict[str, np.ndarray], which: np.ndarray) -> dict[str, np.ndarray]:
@@ -157,16 +163,15 @@ def _first_ranks(buckets: int):
     return run
 
 
-def _by_document(covered: dict[str, np.ndarray], still: dict[str, np.ndarray]) -> pd.DataFrame:
-    """Spans of bytes that are covered and runs that are still open, packed for each document."""
-    found: dict[int, list] = {}
-    for k, (spans, longer) in enumerate(((covered, LENGTH - 1), (still, 0))):
-        order = np.argsort(spans["doc"], kind="stable")
-        pairs = np.stack([spans["start"][order].astype("<i8"), spans["end"][order].astype("<i8") + longer], axis=1)
-        docs, at = np.unique(spans["doc"][order], return_index=True)
-        for doc, i, j in zip(docs.tolist(), at, np.append(at[1:], len(order))):
-            found.setdefault(doc, [None, None])[k] = pairs[i:j].tobytes()
-    return pd.DataFrame([(doc, *v) for doc, v in found.items()], columns=["doc_id", "covered", "open"])
+def _rows(covered: dict[str, np.ndarray], still: dict[str, np.ndarray]) -> pd.DataFrame:
+    """Spans of covered bytes, and runs that are still open, each as one number."""
+    start = np.concatenate([covered["start"], still["start"]]).astype(np.int64)
+    end = np.concatenate([covered["end"].astype(np.int64) + LENGTH - 1, still["end"]])
+    return pd.DataFrame({
+        "doc_id": np.concatenate([covered["doc"], still["doc"]]),
+        "span": start << 32 | end,
+        "open": np.arange(len(start)) >= len(covered["start"]),
+    })
 
 
 def _settle(last: bool):
@@ -177,19 +182,22 @@ def _settle(last: bool):
         covered = {k: np.concatenate([covered[k], done[k]]) for k in _FIELDS}
         rest = _take(runs, ~earlier)
         if last or not len(rest["doc"]):
-            return _by_document(covered, _take(rest, slice(0)))
+            return _rows(covered, _take(rest, slice(0)))
         # The short prefix recurs in another document, though the whole run doesn't.
         ranks, which = np.unique(rest["rank"], return_inverse=True)
         low, high = np.full(len(ranks), np.iinfo("i8").max), np.full(len(ranks), np.iinfo("i8").min)
         np.minimum.at(low, which, rest["doc"])
         np.maximum.at(high, which, rest["doc"])
-        return _by_document(covered, _take(rest, (low < high)[which]))
+        return _rows(covered, _take(rest, (low < high)[which]))
 
     return run
 
 
-def _spans(parts: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(parts), dtype="<i8").reshape(-1, 2)
+def _spans(column: pa.Array) -> Iterator[np.ndarray]:
+    """Starts and ends of each document's spans."""
+    for row in column:
+        both = row.values.to_numpy() if row.is_valid else np.empty(0, np.int64)
+        yield np.stack([both >> 32, both & 0xFFFFFFFF], axis=1)
 
 
 def _second_ranks(buckets: int):
@@ -198,9 +206,8 @@ def _second_ranks(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for doc, text, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for a, b in _spans(parts):
-                    found.append((doc, int(a), text[a : b + LENGTH - 1]))
+            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _spans(batch.column(2)), strict=True):
+                found += [(doc, a, text[a : b + LENGTH - 1]) for a, b in spans.tolist()]
             for at in range(0, len(found), 20_000):
                 some = found[at : at + 20_000]
                 sizes = np.array([len(t) for *_, t in some])
@@ -221,13 +228,12 @@ def _second_ranks(buckets: int):
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed = [], []
-        for text, parts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+        for text, spans in zip(batch.column(1).to_pylist(), _spans(batch.column(2)), strict=True):
             text = text or b""
-            if not parts:
+            if not len(spans):
                 kept.append(text)
                 removed.append([])
                 continue
-            spans = _spans(parts)
             depth = np.bincount(spans[:, 0], minlength=len(text) + 1) - np.bincount(spans[:, 1], minlength=len(text) + 1)
             gone = np.cumsum(depth)[:-1] > 0
             edges = np.flatnonzero(np.diff(np.concatenate(([0], gone, [0]))))
@@ -251,7 +257,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     buckets = size // BUCKET_BYTES + 1
     dealt = "bucket long, live binary, settled binary"
     first = materialize(texts.mapInArrow(_first_ranks(buckets), dealt).groupBy("bucket").applyInPandas(_settle(False), _FOUND))
-    still = first.where("open is not null").groupBy("doc_id").agg(F.collect_list("open").alias("open"))
+    still = first.where("open").groupBy("doc_id").agg(F.collect_list("span").alias("open"))
     second = (
         texts.join(still, "doc_id")
         .select("doc_id", "text", "open")
@@ -259,7 +265,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         .groupBy("bucket")
         .applyInPandas(_settle(True), _FOUND)
     )
-    covered = first.unionByName(second).where("covered is not null").groupBy("doc_id").agg(F.collect_list("covered").alias("covered"))
+    covered = first.unionByName(second).where("not open").groupBy("doc_id").agg(F.collect_list("span").alias("covered"))
     return texts.join(covered, "doc_id", "left").select("doc_id", "text", "covered").mapInArrow(
         _cut, "doc_id long, kept binary, removed array<struct<start:long, end:long>>"
     )
