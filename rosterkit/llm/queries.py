@@ -10,6 +10,7 @@ from rosterkit.llm.decontamination import contamination
 from rosterkit.llm.near_duplicates import near_duplicates
 from rosterkit.llm.packing import pack
 from rosterkit.llm.repeated_passages import repeated_passage_report
+from rosterkit.llm.secrets import secret_report
 from rosterkit.llm.url_filter import SITE_RULES, judge_urls
 from rosterkit.llm.vector_search import search
 
@@ -49,3 +50,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
     return search(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document shows credentials."""
+    return secret_report(_table(spark, folder, "documents"))
