@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from rosterkit.llm.decontamination import contamination
 from rosterkit.llm.near_duplicates import near_duplicates
 from rosterkit.llm.packing import pack
+from rosterkit.llm.page_text import main_text
+from rosterkit.llm.quality import score_quality
 from rosterkit.llm.repeated_passages import repeated_passage_report
 from rosterkit.llm.secrets import secret_report
 from rosterkit.llm.url_filter import SITE_RULES, judge_urls
@@ -55,3 +57,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document shows credentials."""
     return secret_report(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each crawled page."""
+    return main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def held_out(doc_id: F.Column) -> F.Column:
+    """The quarter of the documents whose labels are never learned from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of each document, learned from the labelled ones."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    learned = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return score_quality(documents, learned).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
