@@ -61,13 +61,20 @@ def train(samples: DataFrame) -> list[float]:
     counts = {flag: [0] * _CODES**2 for flag in (True, False)}
     for row in counted:
         counts[row["is_secret"]][row["pair"]] = row["n"]
-    gain = []
+    chance = {flag: _chances(own) for flag, own in counts.items()}
+    return [math.log(random / usual) for random, usual in zip(chance[True], chance[False], strict=True)]
+
+
+def _chances(counts: list[int], weight: int = 10) -> list[float]:
+    """The chance of each character after each other. What a character seldom or
+    never precedes is filled in from how often the follower occurs at all."""
+    follower = [sum(counts[second::_CODES]) + 0.5 for second in range(_CODES)]
+    share = [n / sum(follower) for n in follower]
+    chances = []
     for first in range(_CODES):
-        at = slice(first * _CODES, (first + 1) * _CODES)
-        random, usual = counts[True][at], counts[False][at]
-        whole = math.log((sum(usual) + 65) / (sum(random) + 65))
-        gain += [math.log((r + 1) / (u + 1)) + whole for r, u in zip(random, usual, strict=True)]
-    return gain
+        row = counts[first * _CODES : (first + 1) * _CODES]
+        chances += [(n + weight * s) / (sum(row) + weight) for n, s in zip(row, share, strict=True)]
+    return chances
 
 
 def samples_from(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
