@@ -3,46 +3,47 @@ was applied so reruns and restarts change nothing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from rosterkit.operators import positions as P
 from rosterkit.plans.model import MODEL_SQL
 from rosterkit.session import materialize
+from rosterkit.sources import ledger
 
-_LEDGER_SCHEMA = T.StructType([T.StructField("event_id", T.LongType())])
-
-
-def applied_event_ids(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Event ids already applied (empty when the ledger does not exist yet)."""
-    try:
-        return spark.read.schema(_LEDGER_SCHEMA).parquet(ledger_path)
-    except Exception:  # first run: no ledger folder yet
-        return spark.createDataFrame([], _LEDGER_SCHEMA)
+_RUN_SCHEMA = T.StructType([T.StructField("run", T.LongType()), T.StructField("path", T.StringType())])
 
 
 def apply_position_feed(
     history: DataFrame, employee: DataFrame, titles: DataFrame, events: DataFrame, state_root: str,
     kinds: tuple[str, ...] = P.EVENT_TYPES,
 ) -> DataFrame:
-    """Apply the feed once: skip events in the ledger, quarantine invalid ones,
-    write the new history, then append the applied ids to the ledger.
+    """Apply the events that no earlier run has seen, and return the history.
 
-    The history is written before the ledger, so a stop in between reapplies
-    nothing twice: the rerun reads the ledger, finds the ids missing, and
-    recomputes the same history from the same inputs into a new folder.
+    A run starts from the history that the last recorded run left, or from
+    ``history`` if there is none. It writes the new history, the rejected events
+    and the ids of all events it has seen into a folder of its own, and then
+    records that folder. A stop before the record leaves the earlier history
+    current and the events unseen; a rerun without new events changes nothing.
     """
     spark = history.sparkSession
-    ledger = f"{state_root}/applied_events"
-    fresh = events.join(applied_event_ids(spark, ledger), "event_id", "left_anti")
+    runs = sorted(ledger.entries(spark, f"{state_root}/_runs", _RUN_SCHEMA).collect())
+    fresh = events
+    if runs:
+        history = spark.read.schema(history.schema).parquet(f"{runs[-1]['path']}/history")
+        seen = spark.read.schema("event_id bigint").parquet(*(f"{r['path']}/seen" for r in runs))
+        fresh = events.join(seen, "event_id", "left_anti")
+        if fresh.isEmpty():
+            return history
     checked = materialize(P.with_event_checks(fresh, employee, titles))
-    P.event_rejects(checked).write.mode("append").parquet(f"{state_root}/rejects")
-    valid = P.valid_events(checked, kinds)
-    result = P.apply_events(history, valid)
-    out = f"{state_root}/history"
-    result.write.parquet(out)
-    valid.select("event_id").write.mode("append").parquet(ledger)
-    return spark.read.parquet(out)
+    out = f"{state_root}/runs/{uuid.uuid4().hex}"
+    P.apply_events(history, P.valid_events(checked, kinds)).write.parquet(f"{out}/history")
+    P.event_rejects(checked).write.parquet(f"{out}/rejects")
+    checked.select("event_id").distinct().write.parquet(f"{out}/seen")
+    ledger.record(spark, f"{state_root}/_runs", [(len(runs), out)], _RUN_SCHEMA)
+    return spark.read.parquet(f"{out}/history")
 
 
 # ----------------------------------------------------------------------------

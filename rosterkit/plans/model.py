@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rosterkit.functions.text import ordinal_rank
 from rosterkit.operators.joins import broadcast_if_small
 from rosterkit.operators.keys import asc_nulls_last, assign_dense_ids, desc_nulls_first, first_per_key
-from rosterkit.spec import DEPARTMENT, EDUCATION_LEVEL, EDUCATION_ORDER, EMPLOYEE, JOB_HISTORY, JOB_TITLE, LOCATION, SALARY_LIMIT
+from rosterkit.spec import DEPARTMENT, EDUCATION_LEVEL, EDUCATION_ORDER, EMPLOYEE, JOB_HISTORY, JOB_TITLE, LOCATION
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def build_employee(clean: DataFrame, department: DataFrame, location: DataFrame,
 def salary_decimal(c) -> F.Column:
     """Integer pay as NUMERIC(10,2); NULL when absent or too large to fit."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c < F.lit(SALARY_LIMIT), c.cast("decimal(10,2)"))
+    return c.try_cast("decimal(10,2)")
 
 
 def history_order() -> list:
@@ -330,7 +330,7 @@ employee_job_history AS (
          emp_id, title_id, salary, start_dt, end_dt
   FROM (
     SELECT c.emp_id, t.title_id,
-           CASE WHEN c.salary < 100000000 THEN CAST(c.salary AS DECIMAL(10,2)) END AS salary,
+           TRY_CAST(c.salary AS DECIMAL(10,2)) AS salary,
            c.start_dt, c.end_dt
     FROM clean c JOIN job_title t ON t.title_nm = c.job_title
   )

@@ -231,8 +231,9 @@ def department_workforce(m: Model) -> DataFrame:
         F.sum("__salary_n").alias("__salary_n"),
     ).join(broadcast_if_small(m.department), "dept_id")
     total = per_dept.agg(F.sum("headcount")).scalar()
-    share = F.round(F.col("headcount").cast("decimal(38,0)") * 100 / total.cast("decimal(38,0)"), 1).cast("double")
-    return per_dept.select(
+    # Tenths of a percent in whole numbers: a quotient would be rounded twice.
+    share = F.expr("(2000 * headcount + __total) div (2 * __total) / 10D")
+    return per_dept.withColumn("__total", total).select(
         F.col("dept_nm").alias("department"),
         F.col("headcount").cast("long").alias("headcount"),
         share.alias("share_pct"),
@@ -372,8 +373,7 @@ DEPARTMENT_WORKFORCE_SQL = MODEL_SQL + """
   WHERE h.end_dt IS NULL GROUP BY d.dept_nm
 )
 SELECT department, headcount,
-       CAST(round(CAST(headcount AS DECIMAL(38,0)) * 100 / CAST(sum(headcount) OVER () AS DECIMAL(38,0)), 1) AS DOUBLE)
-         AS share_pct,
+       CAST((2000 * headcount + sum(headcount) OVER ()) // (2 * sum(headcount) OVER ()) AS DOUBLE) / 10 AS share_pct,
        CASE WHEN n > 0 THEN CAST(s AS DOUBLE) / CAST(n AS DOUBLE) END AS mean_salary
 FROM per
 """

@@ -37,7 +37,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by the cluster for checkpoints.
 
     Read from the running session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Jobs never fall back to a machine-local folder.
+    checkpoint directory). A session that names none uses its warehouse folder,
+    which a cluster shares too.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,9 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints"
-        )
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 

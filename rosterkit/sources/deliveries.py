@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterkit.sources import ledger
 from rosterkit.sources.extract import TAGGED_SCHEMA, tag_rows
 from rosterkit.spec import REJECT_COLUMNS, STAGED_COLUMNS
 
@@ -24,21 +25,17 @@ _LEDGER_SCHEMA = T.StructType(
 
 def appended_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """(batch_id, path) of every delivery already appended."""
-    try:
-        return spark.read.schema(_LEDGER_SCHEMA).json(f"{root}/_ledger/*")
-    except Exception:  # nothing appended yet
-        return spark.createDataFrame([], _LEDGER_SCHEMA)
+    return ledger.entries(spark, f"{root}/_ledger", _LEDGER_SCHEMA)
 
 
 def append_deliveries(extract: DataFrame, root: str) -> list[int]:
     """Append every delivery not yet in the ledger, in ascending batch_id.
 
-    The pending deliveries are parsed and written in one pass over the
-    extract, one folder per delivery, and then recorded together in one
-    ledger file (a single file appears whole or not at all). Only recorded
-    folders are read, so a stop before the entry leaves them invisible, and
-    the rerun writes them again under a new attempt. The delivery list is one
-    row per batch id.
+    The pending deliveries are parsed in one pass over the extract, one folder
+    per delivery, and then appended one at a time: a delivery is in staging as
+    soon as its ledger entry is written. After a stop the earlier ones stay
+    readable, and the rerun starts with the first that has no entry, under a new
+    attempt. The delivery list is one row per batch id.
     """
     spark = extract.sparkSession
     done = {r[0] for r in appended_deliveries(spark, root).select("batch_id").collect()}
@@ -49,8 +46,8 @@ def append_deliveries(extract: DataFrame, root: str) -> list[int]:
     attempt = f"{root}/deliveries/attempt-{uuid.uuid4().hex[:12]}"
     tagged = tag_rows(pending_rows).withColumn("delivery", F.col("batch_id"))
     tagged.write.partitionBy("delivery").parquet(attempt)
-    entries = spark.createDataFrame([(b, f"{attempt}/delivery={b}") for b in pending], _LEDGER_SCHEMA)
-    entries.coalesce(1).write.json(f"{root}/_ledger/through-{pending[-1]}-{uuid.uuid4().hex[:8]}")
+    for batch in pending:
+        ledger.record(spark, f"{root}/_ledger", [(batch, f"{attempt}/delivery={batch}")], _LEDGER_SCHEMA)
     return pending
 
 

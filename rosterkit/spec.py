@@ -141,7 +141,7 @@ EDUCATION_ORDER = (
 SALARY_LIMIT = 100_000_000
 
 # Employee ids are the letter E followed by nine digits.
-EMPLOYEE_ID_PATTERN = r"^E[0-9]{9}$"
+EMPLOYEE_ID_PATTERN = r"^E[0-9]{9}\z"
 
 # Position status labels.
 STATUS_CURRENT = "Current"
