@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.batches import in_small_batches
+
 WINDOW = 10
 #: Characters of windows in one automaton, which then takes some 150 MB. A larger
 #: benchmark is searched with several automata, one scan of the corpus for each.
@@ -82,7 +84,7 @@ def _spans(text: bytes, ends: list[tuple[int, int]], spaces: np.ndarray) -> list
 def _scan(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(shared.value)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             n_words, items, hits = [], [], []
             for text in batch.column(1).to_pylist():
                 words = (text or b"").translate(_NORMAL).split()

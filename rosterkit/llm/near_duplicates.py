@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.batches import in_small_batches
 from rosterkit.llm.components import connected_components
 from rosterkit.llm.shingles import mix, shingle_set
 from rosterkit.session import materialize
@@ -64,7 +65,7 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         n, digest, bands = [], [], []
         for text in batch.column(1).to_pylist():
             shingles = shingle_set(text)

@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterkit.llm.batches import in_small_batches
 from rosterkit.session import materialize
 
 WINDOW_TOKENS = 2048
@@ -116,7 +117,7 @@ def _tokenize(shared, queues: dict[str, int], end: int):
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
         part = TaskContext.get().partitionId()
         counts = dict.fromkeys(range(len(queues) + 1), 0)
-        for batch in batches:
+        for batch in in_small_batches(batches):
             ids = [
                 np.array([*encoding.encode_ordinary(text or ""), end], dtype="<u4")
                 for text in batch.column(2).to_pylist()
@@ -150,7 +151,7 @@ def _pieces(phases: list[Phase], merged: list[int], total: int, size: int):
     tail = np.cumsum([0, *_tail_lengths(total % size)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches):
             rows = []
             for doc, queue, at, n, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = np.frombuffer(raw, dtype=f"<u{len(raw) // n}").astype("<u4")

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.batches import in_small_batches
 from rosterkit.llm.url_filter import url_parts
 from rosterkit.session import materialize
 
@@ -133,7 +134,7 @@ _SCHEMA = "page_id long, url string, digest long, blocks array<struct<text:strin
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("text", pa.string()), ("inside", pa.list_(pa.int64()))]))
-    for batch in batches:
+    for batch in in_small_batches(batches):
         parsed = [page_blocks(page or "") for page in batch.column(2).to_pylist()]
         digests = [xxhash.xxh64("\n".join(t for t, _ in blocks)).intdigest() >> 1 for blocks in parsed]
         blocks = [[{"text": t, "inside": inside} for t, inside in blocks] for blocks in parsed]

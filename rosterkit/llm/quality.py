@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.batches import in_small_batches
 from rosterkit.llm.shingles import mix, powers
 from rosterkit.session import materialize
 
@@ -87,7 +88,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     # Texts are joined up to a segment, which lets a few words at their ends meet.
     held: list[np.ndarray] = []
-    for batch in batches:
+    for batch in in_small_batches(batches):
         for text in batch.column(0).to_pylist():
             held += word_slots(text)
             if sum(map(len, held[-64:])) > SEGMENT // 8 or len(held) >= 64:
@@ -125,7 +126,7 @@ def word_vectors(texts: DataFrame) -> np.ndarray:
 def _pool(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vectors = shared.value
-        for batch in batches:
+        for batch in in_small_batches(batches):
             pooled = []
             for text in batch.column(1).to_pylist():
                 total, count = np.zeros(SIZE), 0

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.llm.batches import in_small_batches
 from rosterkit.llm.shingles import mix, powers
 from rosterkit.session import materialize
 
@@ -154,7 +155,7 @@ def _deal(runs: dict[str, np.ndarray], settled: np.ndarray, buckets: int) -> pa.
 
 def _first_ranks(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches, 2500):
             groups = [_runs(g) for g in _pieces(*(c.to_pylist() for c in batch.columns))]
             if groups:
                 runs = {k: np.concatenate([g[k] for g in groups]) for k in _FIELDS}
@@ -204,7 +205,7 @@ def _second_ranks(buckets: int):
     """Rank the strings of open runs by all their bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_batches(batches, 2500):
             found = []
             for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _spans(batch.column(2)), strict=True):
                 found += [(doc, a, text[a : b + LENGTH - 1]) for a, b in spans.tolist()]
@@ -226,7 +227,7 @@ def _second_ranks(buckets: int):
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_small_batches(batches):
         kept, removed = [], []
         for text, spans in zip(batch.column(1).to_pylist(), _spans(batch.column(2)), strict=True):
             text = text or b""
