@@ -159,6 +159,7 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
     held = parsed.select("page_id", "digest", host.alias("host"), F.explode(inside).alias("subtree"))
     shared = held.select("host", "subtree", "digest").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
     templates = held.join(shared.where(F.col("pages") >= template_pages), ["host", "subtree"])
-    gone = templates.groupBy("page_id").agg(F.collect_set("subtree").alias("gone"))
+    # Written first, so that Spark knows its size and needn't shuffle all texts to join a short list.
+    gone = materialize(templates.groupBy("page_id").agg(F.collect_set("subtree").alias("gone")))
     kept = F.filter("blocks", lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b["inside"], "gone"))
     return parsed.join(gone, "page_id", "left").select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
