@@ -12,6 +12,7 @@ from rosterkit.llm.packing import pack
 from rosterkit.llm.page_text import main_text
 from rosterkit.llm.quality import score_quality
 from rosterkit.llm.repeated_passages import repeated_passage_report
+from rosterkit.llm.repeated_sentences import remove_repeated_sentences
 from rosterkit.llm.secrets import secret_report
 from rosterkit.llm.url_filter import SITE_RULES, judge_urls
 from rosterkit.llm.vector_search import search
@@ -76,3 +77,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(documents, learned).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without runs of sentences that an earlier one has."""
+    return remove_repeated_sentences(_table(spark, folder, "documents"))
