@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterkit.session import materialize
+
 #: Splits after each sentence and keeps every character.
 SENTENCE_END = r"(?<=[.!?\n])(?=[^.!?\n])"
 
@@ -13,23 +15,29 @@ def remove_repeated_sentences(documents: DataFrame, run: int = 3) -> DataFrame:
     """Drop the sentences of every run of ``run`` consecutive ones that also
     stands in a smaller document, or earlier in the same one.
 
-    Takes ``doc_id`` (unique) and ``text``; other columns are ignored. White
-    space around a sentence doesn't count. A text of fewer sentences stays as it
-    is; NULL stays NULL. Returns ``doc_id, text, n_sentences, n_removed``.
+    Takes ``doc_id`` and ``text``; other columns are ignored. White space around
+    and inside a sentence doesn't count. A text of fewer sentences stays as it
+    is; NULL stays NULL. Rows that share an id are told apart by their text, and
+    whole repeated rows are treated alike. A row without an id keeps its text.
+    Returns ``doc_id, text, n_sentences, n_removed``.
     """
-    parted = documents.select("doc_id", F.split("text", SENTENCE_END, -1).alias("sentences"))
+    parted = documents.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", SENTENCE_END, -1).alias("sentences"))
     names = F.transform("sentences", lambda s: F.xxhash64(F.trim(F.regexp_replace(s, r"\s+", " "))))
-    hashed = parted.select("doc_id", names.alias("names")).where(F.size("names") >= run)
+    # Written once, as both the search for first places and that for repeats read it.
+    hashed = materialize(parted.select("doc_id", "version", names.alias("names")).where(F.size("names") >= run))
     runs = F.transform(F.sequence(F.lit(1), F.size("names") - run + 1), lambda i: F.xxhash64(F.slice("names", i, run)))
-    spans = hashed.select("doc_id", F.posexplode(runs).alias("at", "name"))
-    first = spans.groupBy("name").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = spans.join(first, "name").where(F.struct("doc_id", "at") != F.col("first"))
-    gone = again.select("doc_id", F.explode(F.sequence(F.col("at"), F.col("at") + run - 1)).alias("at"))
-    listed = gone.groupBy("doc_id").agg(F.collect_set("at").alias("gone"))
-    kept = F.filter("sentences", lambda s, i: F.col("gone").isNull() | ~F.array_contains("gone", i))
-    return parted.join(listed, "doc_id", "left").select(
+    spans = hashed.select("doc_id", "version", F.posexplode(runs).alias("at", "name"))
+    place = F.struct("doc_id", "version", "at")
+    first = spans.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    again = spans.join(first, "name").where(place != F.col("first"))
+    gone = again.groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts"))
+    covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + run - 1)))
+    listed = gone.select("doc_id", "version", F.array_distinct(covered).alias("gone"))
+    every = F.sequence(F.lit(0), F.size("sentences") - 1)
+    kept = F.transform(F.array_except(every, "gone"), lambda i: F.get("sentences", i))
+    return parted.join(listed, ["doc_id", "version"], "left").select(
         "doc_id",
-        F.array_join(kept, "").alias("text"),
-        F.coalesce(F.size("sentences"), F.lit(0)).alias("n_sentences"),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+        F.array_join(F.when(F.col("gone").isNull(), F.col("sentences")).otherwise(kept), "").alias("text"),
+        F.when(F.col("sentences").isNull(), 0).otherwise(F.size("sentences")).alias("n_sentences"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("n_removed"),
     )
