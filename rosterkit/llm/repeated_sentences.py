@@ -28,7 +28,8 @@ def remove_repeated_sentences(documents: DataFrame, run: int = 3) -> DataFrame:
     runs = F.transform(F.sequence(F.lit(1), F.size("names") - run + 1), lambda i: F.xxhash64(F.slice("names", i, run)))
     spans = hashed.select("doc_id", "version", F.posexplode(runs).alias("at", "name"))
     place = F.struct("doc_id", "version", "at")
-    first = spans.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    # Written first, so that Spark can split a very common run over several tasks of the join.
+    first = materialize(spans.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"))
     again = spans.join(first, "name").where(place != F.col("first"))
     gone = again.groupBy("doc_id", "version").agg(F.collect_set("at").alias("starts"))
     covered = F.flatten(F.transform("starts", lambda at: F.sequence(at, at + run - 1)))
