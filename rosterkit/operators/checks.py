@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.operators.joins import broadcast_if_small
 from rosterkit.spec import TableSpec
 
 
@@ -105,4 +104,4 @@ def check_dependency(df: DataFrame, lhs: str, rhs: Sequence[str]) -> DataFrame:
     rhs combination (NULL counts as a value), with row counts."""
     combos = df.where(F.col(lhs).isNotNull()).groupBy(lhs, *rhs).agg(F.count(F.lit(1)).alias("row_count"))
     broken = combos.groupBy(lhs).agg(F.count(F.lit(1)).alias("__combos")).where("__combos > 1").select(lhs)
-    return combos.join(broadcast_if_small(broken), lhs, "left_semi")
+    return combos.join(broken, lhs, "left_semi")

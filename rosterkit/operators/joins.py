@@ -1,8 +1,7 @@
-"""Joins to lookups with a size check before broadcasting.
+"""Joins of a large table to rows whose number Spark can't foresee.
 
-A lookup is broadcast only after counting it against a row limit; beyond the
-limit the join is left to the planner (sort-merge, or a runtime broadcast when
-adaptive execution measures the side as small).
+Joins to tables read from files need none of this: Spark knows their size and
+broadcasts small ones.
 """
 
 from __future__ import annotations
@@ -12,42 +11,27 @@ import weakref
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join ships to every task.
-BROADCAST_MAX_ROWS = 1_000_000
+# Most data, measured as JSON text, that a join ships to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
-# Results of size checks and hot-key scans, remembered per DataFrame object so
-# a job that joins the same lookup many times counts it once.
-_ROWS_SEEN: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+# Hot-key scans remembered per DataFrame object.
 _HOT_SEEN: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
 
 
-def row_count(df: DataFrame) -> int:
-    """Exact row count (one partial count per task), remembered per DataFrame."""
-    n = _ROWS_SEEN.get(df)
-    if n is None:
-        n = df.agg(F.count(F.lit(1))).first()[0]
-        _ROWS_SEEN[df] = n
-    return n
+def is_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> bool:
+    """Whether the rows may be broadcast; each task adds up its own part."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    return row_count(df) <= max_rows
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``F.broadcast(df)`` if its measured size allows that, else ``df``."""
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count is exact and partial per task (one row per task crosses the
-    shuffle), and remembered for the DataFrame, so a lookup joined several
-    times in one job is counted once.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
-def decode(df: DataFrame, dim: DataFrame, key: str, how: str = "inner", checked: bool = True) -> DataFrame:
+def decode(df: DataFrame, dim: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a lookup on its surrogate key (many-to-one)."""
-    side = broadcast_if_small(dim) if checked else dim
-    return df.join(side, key, how)
+    return df.join(dim, key, how)
 
 
 def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 10_000) -> list:
@@ -72,17 +56,17 @@ def hot_keys(df: DataFrame, key: str, max_keys: int = 1000, min_rows: int = 10_0
 
 def join_splitting_hot_keys(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
                             max_keys: int = 1000, min_rows: int = 10_000) -> DataFrame:
-    """Many-to-one join on ``key`` that keeps a hot key off a single task.
+    """Join on ``key`` that keeps a hot key off a single task.
 
-    Rows of hot keys join a broadcast of the few matching ``other`` rows (at
-    most ``max_keys``), so they stay where they are; the remaining rows use the
-    ordinary shuffle join. ``how`` is ``inner`` or ``left`` from ``big``'s side.
+    Rows of hot keys stay where they are and join a broadcast of the matching
+    ``other`` rows, if those are few as measured; all remaining rows use the
+    ordinary shuffle join, whose skewed partitions adaptive execution splits. ``how`` is ``inner`` or ``left`` from ``big``'s side.
     """
     hot = hot_keys(big, key, max_keys, min_rows)
     if not hot:
         return big.join(other, key, how)
     is_hot = F.col(key).isin(hot)
-    hot_side = F.broadcast(other.where(is_hot))
+    hot_side = broadcast_if_small(other.where(is_hot))
     hot_part = big.where(is_hot).join(hot_side, key, how)
     cold_part = big.where(~is_hot | F.col(key).isNull()).join(other.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from rosterkit.session import materialize
 
-# Inputs up to this many rows are numbered by one task with a window function.
-SINGLE_TASK_MAX_ROWS = 1_000_000
-
 _PID = "__pid"
 _POS = "__pos"
 
@@ -34,27 +31,16 @@ def assign_dense_ids(
     up to rows that are identical, for which any numbering is right. ``start``
     may be a column (a scalar subquery such as the target's highest id + 1).
 
-    Inputs of at most ``SINGLE_TASK_MAX_ROWS`` rows (counted first) are
-    numbered by one window task. Larger inputs:
-
     1. ``repartitionByRange`` on the order, then sort inside each partition;
        range bounds come from a sample, so a key holding many rows still
        spreads over several partitions when the order has further columns.
     2. Record the partition id and the row's position in its partition, and
-       checkpoint, so retries and later actions see the same layout.
+       write that, so retries and later actions see the same layout.
     3. Count rows per partition (one row per partition), prefix-sum the counts
        into offsets and join them back as a broadcast: its size is the
        partition count, not the data size.
     """
     order = list(order)
-    # An exact count: each task sends one partial count, whereas a limit
-    # would ship up to the limit's rows from every task to one reducer.
-    n = df.agg(F.count(F.lit(1))).first()[0]
-    if n <= SINGLE_TASK_MAX_ROWS:
-        # Size checked: small enough for one task, and the order is total, so a
-        # recomputed partition gets the same ids.
-        rn = F.row_number().over(Window.orderBy(*order)) + _start_col(start) - F.lit(1)
-        return df.withColumn(id_col, rn.cast(id_type))
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
     # monotonically_increasing_id puts the partition id in the upper 31 bits and
@@ -66,7 +52,7 @@ def assign_dense_ids(
         _PID,
         (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))).alias("__offset"),
     ).fillna(0, subset=["__offset"])
-    numbered = ranged.join(F.broadcast(offsets), _PID).withColumn(
+    numbered = ranged.join(F.broadcast(materialize(offsets)), _PID).withColumn(
         id_col, (F.col("__offset") + F.col(_POS) + _start_col(start)).cast(id_type)
     )
     return numbered.drop(_PID, _POS, "__offset")

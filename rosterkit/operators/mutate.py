@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.operators.joins import broadcast_if_small
 from rosterkit.operators.keys import assign_dense_ids
 
 
@@ -57,7 +56,7 @@ def delete_where(df: DataFrame, where: Column) -> DataFrame:
 def delete_matching(df: DataFrame, key: str, doomed: DataFrame, doomed_key: str) -> DataFrame:
     """Remove rows whose ``key`` equals some non-NULL ``doomed_key``."""
     keys = doomed.where(F.col(doomed_key).isNotNull()).select(F.col(doomed_key).alias(key)).distinct()
-    return df.join(broadcast_if_small(keys), key, "left_anti").select(*df.columns)
+    return df.join(keys, key, "left_anti").select(*df.columns)
 
 
 def reference_counts(parent: DataFrame, key: str, child: DataFrame, child_key: str) -> DataFrame:

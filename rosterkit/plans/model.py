@@ -9,20 +9,32 @@ tables regardless of row order or partitioning.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterkit.functions.text import ordinal_rank
-from rosterkit.operators.joins import broadcast_if_small
 from rosterkit.operators.keys import asc_nulls_last, assign_dense_ids, desc_nulls_first, first_per_key
-from rosterkit.spec import DEPARTMENT, EDUCATION_LEVEL, EDUCATION_ORDER, EMPLOYEE, JOB_HISTORY, JOB_TITLE, LOCATION
+from rosterkit.session import materialize
+from rosterkit.spec import (
+    DEPARTMENT,
+    EDUCATION_LEVEL,
+    EDUCATION_ORDER,
+    EMPLOYEE,
+    JOB_HISTORY,
+    JOB_TITLE,
+    LOCATION,
+    TABLES_BY_NAME,
+)
 
 
-@dataclass(frozen=True)
 class Model:
-    """The six model tables."""
+    """The six model tables, by name.
+
+    Each is given as a DataFrame or as a function that builds it. A function is
+    called when its table is first read, so a job builds only what it uses, once.
+    """
 
     department: DataFrame
     job_title: DataFrame
@@ -31,20 +43,19 @@ class Model:
     employee: DataFrame
     employee_job_history: DataFrame
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "department": self.department,
-            "job_title": self.job_title,
-            "location": self.location,
-            "education_level": self.education_level,
-            "employee": self.employee,
-            "employee_job_history": self.employee_job_history,
-        }
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._given = tables
 
-    def replace(self, **tables: DataFrame) -> "Model":
-        current = self.tables()
-        current.update(tables)
-        return Model(**current)
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in self._given:
+            raise AttributeError(name)
+        given = self._given[name]
+        table = given if isinstance(given, DataFrame) else given()
+        setattr(self, name, table)
+        return table
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in TABLES_BY_NAME}
 
 
 def _distinct_names(clean: DataFrame, source: str, name: str) -> DataFrame:
@@ -68,7 +79,7 @@ def build_location(clean: DataFrame) -> DataFrame:
 
     Pairs compare city first, NULL after any text; ids follow binary name order.
     """
-    rows = clean.where(F.col("location").isNotNull()).select(F.col("location").alias("location_nm"), "city", "state")
+    rows = clean.where(F.col("location").isNotNull()).select(F.col("location").alias("location_nm"), "city", "state").distinct()
     offices = first_per_key(
         rows,
         ["location_nm"],
@@ -113,15 +124,15 @@ def build_employee(clean: DataFrame, department: DataFrame, location: DataFrame,
     Rows whose department or location finds no lookup row are ignored.
     Latest means: hire date, then start date, descending with NULL first,
     then the latest delivery and extraction time, then the smallest remaining
-    values. The lookups are joined as size-checked broadcasts before the
+    values. The lookups are joined before the
     per-employee aggregation, which runs partially on every map task so a
     pooled id with millions of rows costs one partial winner per task.
     """
     rows = (
         clean.where(F.col("emp_id").isNotNull())
-        .join(broadcast_if_small(department), F.col("department_nm") == F.col("dept_nm"))
-        .join(broadcast_if_small(location.select("location_id", "location_nm")), F.col("location") == F.col("location_nm"))
-        .join(broadcast_if_small(education), F.col("education_lvl") == F.col("edu_level"), "left")
+        .join(department, F.col("department_nm") == F.col("dept_nm"))
+        .join(location.select("location_id", "location_nm"), F.col("location") == F.col("location_nm"))
+        .join(education, F.col("education_lvl") == F.col("edu_level"), "left")
     )
     keep = ["emp_nm", "email", "hire_dt", "dept_id", "manager_nm", "location_id", "address", "city", "state", "edu_id"]
     return first_per_key(rows, ["emp_id"], latest_rank_fields(), keep).select(*EMPLOYEE.columns)
@@ -149,7 +160,7 @@ def build_job_history(clean: DataFrame, job_title: DataFrame) -> DataFrame:
     history_id numbers rows by (emp_id, start_dt, end_dt, title_id, salary),
     NULLs last, through the distributed dense numbering.
     """
-    rows = clean.join(broadcast_if_small(job_title), F.col("job_title") == F.col("title_nm")).select(
+    rows = clean.join(job_title, F.col("job_title") == F.col("title_nm")).select(
         "emp_id", "title_id", salary_decimal("salary").alias("salary"), "start_dt", "end_dt"
     )
     return assign_dense_ids(rows, history_order(), "history_id").select(*JOB_HISTORY.columns)
@@ -193,48 +204,21 @@ def write_staged_clean(extract: DataFrame, path: str) -> DataFrame:
     return rows.where(F.col("outcome") == "staged").drop("outcome")
 
 
-_TABLE_FIELDS = ("department", "job_title", "location", "education_level", "employee", "employee_job_history")
-
-
-class MaterializedOnUse(Model):
-    """A model whose tables are written to the shared checkpoint folder the
-    first time a job reads them, and read from there afterwards.
+def build_model(clean: DataFrame) -> Model:
+    """The six tables of the same cleaned rows, each computed when first read.
 
-    A report that references a table several times (a join split into hot
-    and cold keys, a check and its report) computes it once, while tables a
-    job never reads are never built.
+    Lookups and employees are written once, so Spark knows their size when it
+    plans a join. The history has been written by its numbering.
     """
-
-    def __getattribute__(self, name: str):
-        if name in _TABLE_FIELDS:
-            stored = object.__getattribute__(self, "__dict__").setdefault("_stored", {})
-            if name not in stored:
-                from rosterkit.session import materialize
-
-                stored[name] = materialize(object.__getattribute__(self, name))
-            return stored[name]
-        return object.__getattribute__(self, name)
-
-    def replace(self, **tables: DataFrame) -> Model:
-        current = {n: object.__getattribute__(self, n) for n in _TABLE_FIELDS}
-        current.update(tables)
-        return MaterializedOnUse(**current)
-
-
-def materialize_model(m: Model) -> Model:
-    """The model with each table materialized on first use."""
-    return MaterializedOnUse(**{n: getattr(m, n) for n in _TABLE_FIELDS})
-
-
-def build_model(clean: DataFrame) -> Model:
-    """All six tables in dependency order from the same cleaned rows."""
-    department = build_department(clean)
-    job_title = build_job_title(clean)
-    location = build_location(clean)
-    education = build_education_level(clean)
-    employee = build_employee(clean, department, location, education)
-    history = build_job_history(clean, job_title)
-    return Model(department, job_title, location, education, employee, history)
+    m = Model(
+        department=lambda: materialize(build_department(clean)),
+        job_title=lambda: materialize(build_job_title(clean)),
+        location=lambda: materialize(build_location(clean)),
+        education_level=lambda: materialize(build_education_level(clean)),
+        employee=lambda: materialize(build_employee(clean, m.department, m.location, m.education_level)),
+        employee_job_history=lambda: build_job_history(clean, m.job_title),
+    )
+    return m
 
 
 # ----------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rosterkit.functions.dates import status_label
 from rosterkit.functions.patterns import matches_pattern
-from rosterkit.operators.joins import broadcast_if_small, join_splitting_hot_keys
+from rosterkit.operators.joins import is_small, join_splitting_hot_keys
 from rosterkit.plans.model import MODEL_SQL, Model
 
 
@@ -24,18 +24,18 @@ def _open(history: DataFrame) -> DataFrame:
 
 def _lookup_names(m: Model, df: DataFrame, title: bool = True, department: bool = True,
                   location: bool = True, education: bool = True) -> DataFrame:
-    """Decode the surrogate keys present in ``df`` through size-checked broadcasts."""
+    """Decode the surrogate keys present in ``df`` by joins to the lookups."""
     if title:
-        df = df.join(broadcast_if_small(m.job_title), "title_id")
+        df = df.join(m.job_title, "title_id")
     if department:
-        df = df.join(broadcast_if_small(m.department), "dept_id")
+        df = df.join(m.department, "dept_id")
     if location:
         loc = m.location.select(
             "location_id", "location_nm", F.col("city").alias("office_city"), F.col("state").alias("office_state")
         )
-        df = df.join(broadcast_if_small(loc), "location_id")
+        df = df.join(loc, "location_id")
     if education:
-        df = df.join(broadcast_if_small(m.education_level), "edu_id", "left")
+        df = df.join(m.education_level, "edu_id", "left")
     return df
 
 
@@ -110,7 +110,7 @@ def headcount(m: Model) -> DataFrame:
     """Employee rows per department (leavers included), largest first."""
     counts = m.employee.groupBy("dept_id").agg(F.count(F.lit(1)).alias("employee_count"))
     return (
-        counts.join(broadcast_if_small(m.department), "dept_id")
+        counts.join(m.department, "dept_id")
         .select(F.col("dept_nm").alias("department"), "employee_count")
         .orderBy(F.col("employee_count").desc(), F.col("department").asc())
     )
@@ -118,11 +118,13 @@ def headcount(m: Model) -> DataFrame:
 
 def _history_rows_for(m: Model, employees: DataFrame, names: dict[str, str], extra: list[str] = ()) -> DataFrame:
     """History rows of the given employees with their current attributes."""
-    emp = employees.select("emp_id", "emp_nm", "dept_id", "manager_nm")
-    # The selected employees are usually few: broadcast them (after a size
-    # check) so the history is scanned once and never shuffled for a lookup.
-    rows = m.employee_job_history.join(broadcast_if_small(emp), "emp_id")
-    rows = rows.join(broadcast_if_small(m.job_title), "title_id").join(broadcast_if_small(m.department), "dept_id")
+    emp = employees.select(*extra, "emp_id", "emp_nm", "dept_id", "manager_nm")
+    # Usually few employees are selected; the history is then scanned, not shuffled.
+    if is_small(emp):
+        rows = m.employee_job_history.join(F.broadcast(emp), "emp_id")
+    else:
+        rows = join_splitting_hot_keys(m.employee_job_history, emp, "emp_id")
+    rows = rows.join(m.job_title, "title_id").join(m.department, "dept_id")
     return rows.select(
         *extra,
         F.col("emp_nm").alias(names["employee_name"]),
@@ -229,7 +231,7 @@ def department_workforce(m: Model) -> DataFrame:
         F.sum("__positions").alias("headcount"),
         F.sum("__salary_sum").alias("__salary_sum"),
         F.sum("__salary_n").alias("__salary_n"),
-    ).join(broadcast_if_small(m.department), "dept_id")
+    ).join(m.department, "dept_id")
     total = per_dept.agg(F.sum("headcount")).scalar()
     # Tenths of a percent in whole numbers: a quotient would be rounded twice.
     share = F.expr("(2000 * headcount + __total) div (2 * __total) / 10D")
@@ -244,7 +246,7 @@ def department_workforce(m: Model) -> DataFrame:
 def title_distribution(m: Model) -> DataFrame:
     """Positions per title over the whole history."""
     counts = m.employee_job_history.groupBy("title_id").agg(F.count(F.lit(1)).alias("position_count"))
-    return counts.join(broadcast_if_small(m.job_title), "title_id").select(
+    return counts.join(m.job_title, "title_id").select(
         F.col("title_nm").alias("job_title"), "position_count"
     )
 
@@ -255,7 +257,7 @@ def location_distribution(m: Model) -> DataFrame:
     per_loc = per_emp.join(m.employee.select("emp_id", "location_id"), "emp_id").groupBy("location_id").agg(
         F.sum("__n").alias("position_count")
     )
-    return per_loc.join(broadcast_if_small(m.location), "location_id").select(
+    return per_loc.join(m.location, "location_id").select(
         F.col("location_nm").alias("location"), "city", "state", F.col("position_count").cast("long")
     )
 
@@ -273,7 +275,7 @@ def office_year_positions(m: Model) -> DataFrame:
     per_office = per_emp_year.join(m.employee.select("emp_id", "location_id"), "emp_id").groupBy(
         "location_id", "start_year"
     ).agg(F.sum("__n").alias("positions_started"))
-    return per_office.join(broadcast_if_small(m.location), "location_id").select(
+    return per_office.join(m.location, "location_id").select(
         F.col("location_nm").alias("location"), "start_year", F.col("positions_started").cast("long")
     )
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterkit.operators.mutate import delete_matching, high_water_mark, insert_ignore, reference_counts
-from rosterkit.session import materialize
+from rosterkit.operators.components import connected_components
+from rosterkit.operators.keys import assign_dense_ids
+from rosterkit.operators.mutate import delete_matching, insert_ignore, next_id, reference_counts
 from rosterkit.plans.model import MODEL_SQL
-
-# Steps between checkpoints while replaying requests, to keep plans short.
-REPLAY_CHECKPOINT_EVERY = 8
+from rosterkit.session import materialize
 
 
 def title_insert_batch(titles: DataFrame, requests: DataFrame) -> DataFrame:
@@ -39,15 +39,48 @@ def title_delete_restrict(titles: DataFrame, history: DataFrame, requests: DataF
     )
 
 
+def _replay(group: pd.DataFrame) -> pd.DataFrame:
+    """Replay the requests about names that renames connect, in order.
+
+    Rows without an ``op`` are titles held at the start. Returns one row per
+    request with its outcome, and one per title left, without an outcome; a
+    title that a request added names that request and the text it was added as.
+    """
+    held: dict[str, tuple] = {}  # name: (title_id, used, request that added it, text it was added as)
+    done = []
+    group = group.astype({"op": object, "title_nm": object, "new_title_nm": object})
+    rows = [tuple(None if pd.isna(v) else v for v in row) for row in group.itertuples(index=False)]
+    for request, op, name, new, title_id, used in sorted(rows, key=lambda r: (r[1] is not None, r[0], r[1] or "", r[2] or "")):
+        if op is None:
+            held[name] = (title_id, used, 0, None)
+            continue
+        if op == "INSERT":
+            outcome = "refused" if name is None or name in held else "applied"
+            if outcome == "applied":
+                held[name] = (0, False, request, name)
+        elif name not in held:
+            outcome = "no_match"
+        elif op == "UPDATE":
+            outcome = "refused" if new is None or new in held else "applied"
+            if outcome == "applied":
+                held[new] = held.pop(name)
+        else:
+            outcome = "refused" if held[name][1] else "applied"
+            if outcome == "applied":
+                del held[name]
+        done.append((request, op, name, outcome, 0, None))
+    left = [(request, None, name, None, title_id, added) for name, (title_id, _, request, added) in held.items()]
+    return pd.DataFrame(done + left, columns=["request_id", "op", "title_nm", "outcome", "title_id", "added_as"])
+
+
 def replay_title_requests(
     titles: DataFrame, history: DataFrame | None, requests: DataFrame, ops: tuple[str, ...] = ("INSERT", "UPDATE", "DELETE"),
 ) -> tuple[DataFrame, DataFrame]:
-    """Apply requests one at a time in request_id order, each all or nothing.
+    """Apply requests in request_id order, each all or nothing.
 
-    Later requests depend on earlier ones (a rename frees a name, an insert
-    takes one), so the log is replayed in order. The log is a small table of
-    edits: its rows drive the loop, while the title table stays a DataFrame
-    and each step is one aggregate that reads the flags it needs.
+    A request can only affect a later one through a name that both mention or
+    that renames connect. Names are grouped by that, every group is replayed in
+    order on its own, and the accepted inserts are numbered afterwards.
 
     * INSERT adds the name with an id one above the highest ever issued;
       refused when NULL or present.
@@ -58,56 +91,37 @@ def replay_title_requests(
 
     Returns (final titles, outcomes of (request_id, op, title_nm, outcome)).
     """
-    spark: SparkSession = titles.sparkSession
-    used = F.lit(False)
-    state = titles.select("title_id", "title_nm")
+    log = requests.where(F.col("op").isin(*ops)).select(
+        "request_id", "op", "title_nm", "new_title_nm", F.lit(0).alias("title_id"), F.lit(False).alias("used")
+    )
+    state = titles.withColumn("used", F.lit(False))
     if history is not None:
-        refs = history.where(F.col("title_id").isNotNull()).select("title_id").distinct().withColumn("__used", F.lit(True))
-        state = state.join(refs, "title_id", "left").fillna(False, subset=["__used"])
-    else:
-        state = state.withColumn("__used", used)
-    state = materialize(state)
-    issued = high_water_mark(titles, "title_id")
-    log = requests.where(F.col("op").isin(*ops)).orderBy("request_id").select("request_id", "op", "title_nm", "new_title_nm")
-    outcomes = []
-    for step, req in enumerate(log.toLocalIterator(), start=1):
-        name, new = req["title_nm"], req["new_title_nm"]
-        flags = state.agg(
-            F.max(F.col("title_nm") == F.lit(name)).alias("has_name"),
-            F.max(F.col("title_nm") == F.lit(new)).alias("has_new"),
-            F.max(F.when(F.col("title_nm") == F.lit(name), F.col("__used"))).alias("name_used"),
-        ).first()
-        has_name, has_new, name_used = bool(flags[0]), bool(flags[1]), bool(flags[2])
-        outcome = "applied"
-        if req["op"] == "INSERT":
-            if name is None or has_name:
-                outcome = "refused"
-            else:
-                issued += 1
-                row = spark.createDataFrame([(issued, name, False)], "title_id int, title_nm string, __used boolean")
-                state = state.unionByName(row)
-        elif req["op"] == "UPDATE":
-            if name is None or not has_name:
-                outcome = "no_match"
-            elif new is None or has_new:
-                outcome = "refused"
-            else:
-                state = state.withColumn(
-                    "title_nm", F.when(F.col("title_nm") == F.lit(name), F.lit(new)).otherwise(F.col("title_nm"))
-                )
-        else:
-            if name is None or not has_name:
-                outcome = "no_match"
-            elif name_used:
-                outcome = "refused"
-            else:
-                state = state.where(F.col("title_nm") != F.lit(name))
-        outcomes.append((req["request_id"], req["op"], name, outcome))
-        if step % REPLAY_CHECKPOINT_EVERY == 0:
-            state = materialize(state)
-    result = state.select("title_id", "title_nm")
-    report = spark.createDataFrame(outcomes, "request_id bigint, op string, title_nm string, outcome string")
-    return result, report
+        refs = history.select("title_id").distinct().withColumn("used", F.lit(True))
+        state = titles.join(refs, "title_id", "left").fillna(False, subset=["used"])
+    held = state.select(
+        F.lit(0).cast("long").alias("request_id"), F.lit(None).cast("string").alias("op"), "title_nm",
+        F.lit(None).cast("string").alias("new_title_nm"), "title_id", "used",
+    )
+    renames = log.where("op = 'UPDATE' AND title_nm IS NOT NULL AND new_title_nm IS NOT NULL")
+    linked = connected_components(renames.select(F.col("title_nm").alias("a"), F.col("new_title_nm").alias("b")))
+    # Requests without a name affect no other; their number spreads them.
+    group = F.coalesce("component_id", "title_nm", F.col("request_id").cast("string"))
+    replayed = materialize(
+        held.unionByName(log)
+        .join(linked.withColumnRenamed("id", "title_nm"), "title_nm", "left")
+        .groupBy(group.alias("names"))
+        .applyInPandas(
+            lambda g: _replay(g[["request_id", "op", "title_nm", "new_title_nm", "title_id", "used"]]),
+            "request_id long, op string, title_nm string, outcome string, title_id int, added_as string",
+        )
+    )
+    outcomes = replayed.where("outcome IS NOT NULL").select("request_id", "op", "title_nm", "outcome")
+    accepted = outcomes.where("op = 'INSERT' AND outcome = 'applied'").select("request_id", F.col("title_nm").alias("added_as"))
+    numbered = assign_dense_ids(
+        accepted, [F.col("request_id"), F.col("added_as")], "new_id", start=next_id(titles, "title_id"), id_type="int"
+    )
+    final = replayed.where("outcome IS NULL").join(numbered, ["request_id", "added_as"], "left")
+    return final.select(F.coalesce("new_id", "title_id").alias("title_id"), "title_nm"), outcomes
 
 
 def apply_title_requests(titles: DataFrame, history: DataFrame, requests: DataFrame, out_root: str) -> DataFrame:

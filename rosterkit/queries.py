@@ -57,10 +57,8 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model(spark: SparkSession, data_dir: str) -> M.Model:
-    """The six tables built from the extract and checkpointed, so every
-    report that references a table several times reads it instead of
-    rebuilding it."""
-    return M.materialize_model(M.build_model(clean_table(spark, data_dir)))
+    """The model of the extract; each table is built when a job first reads it."""
+    return M.build_model(clean_table(spark, data_dir))
 
 
 # ------------------------------------------------------------------ staging

@@ -32,8 +32,7 @@ def _skewed_rows(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "k string, seq int, v int")
 
 
-def test_dense_ids_range_path_matches_row_number(spark, many_partitions, monkeypatch):
-    monkeypatch.setattr(KEYS, "SINGLE_TASK_MAX_ROWS", 10)
+def test_dense_ids_match_row_number(spark, many_partitions):
     df = _skewed_rows(spark)
     order = [F.col("k").asc(), F.col("seq").asc()]
     got = KEYS.assign_dense_ids(df, order, "id").select("k", "seq", "id")
