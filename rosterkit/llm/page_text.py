@@ -3,7 +3,7 @@
 Pages are parsed once into blocks of text. Parts that their element or its class
 names as menus, adverts and the like are left out at once. For other containers
 a hash of the element's whole subtree is kept; Spark counts each hash over the
-pages of its host, and subtrees that many different pages share are a template
+pages of its host, and subtrees that a good part of them share are a template
 of the site and go too.
 """
 
@@ -22,8 +22,10 @@ from rosterkit.llm.batches import in_small_batches
 from rosterkit.llm.url_filter import url_parts
 from rosterkit.session import materialize
 
-#: A subtree on so many different pages of one host belongs to the site's template.
+#: A subtree on so many different pages of one host, and on such a share of them,
+#: belongs to the site's template.
 TEMPLATE_PAGES = 10
+TEMPLATE_SHARE = 0.2
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -34,8 +36,10 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
 }
-#: Text flow: never judged by how often it recurs.
-FLOW = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "html", "body", "article", "main", "figure", "figcaption"}
+#: Text flow and single items: never judged by how often they recur.
+FLOW = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "html", "body", "article", "main", "figure", "figcaption"} | {
+    "li", "tr", "td", "th", "dt", "dd",
+}
 UNWANTED = {
     "head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "noscript", "template", "svg", "canvas", "object", "audio",
     "video", *RAW,
@@ -120,7 +124,7 @@ def page_blocks(page: str) -> list[tuple[str, list[int]]]:
             end_block()
         _, unwanted, in_main, _ = stack[-1]
         unwanted = unwanted or _unwanted(name, tag[3], in_main)
-        container = None if unwanted or name in FLOW else [xxhash.xxh64(name)]
+        container = None if unwanted or in_main or name in FLOW else [xxhash.xxh64(name)]
         if name in INLINE and not unwanted:
             continue
         stack.append((name, unwanted, in_main or name in ("article", "main"), container))
@@ -149,16 +153,19 @@ def main_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFra
     Takes ``page_id`` (unique), ``url`` and ``html``; other columns are ignored.
     Character references are decoded and white space inside a block becomes one
     space. A subtree counts as a template if ``template_pages`` pages of its host
-    with different texts have it, so copies of a page don't make its article
-    one. Paragraphs and headings are never judged by recurrence. A NULL, empty
-    or textless page gives empty text. Returns ``page_id, url, text``.
+    with different texts have it, and at least ``TEMPLATE_SHARE`` of all those, so
+    copies of a page don't make its article one. Paragraphs, headings, single
+    list items, rows and cells, and what a page marks as its article are never
+    judged by recurrence. A NULL, empty or textless page gives empty text. Returns ``page_id, url, text``.
     """
     host, _ = url_parts(F.col("url"))
     parsed = materialize(pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(_parse, _SCHEMA))
     inside = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["inside"])))
     held = parsed.select("page_id", "digest", host.alias("host"), F.explode(inside).alias("subtree"))
     shared = held.select("host", "subtree", "digest").distinct().groupBy("host", "subtree").agg(F.count("*").alias("pages"))
-    templates = held.join(shared.where(F.col("pages") >= template_pages), ["host", "subtree"])
+    sites = parsed.select(host.alias("host"), "digest").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    common = shared.where(F.col("pages") >= template_pages).join(sites, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("all_pages"))
+    templates = held.join(common.select("host", "subtree"), ["host", "subtree"])
     # Written first, so that Spark knows its size and needn't shuffle all texts to join a short list.
     gone = materialize(templates.groupBy("page_id").agg(F.collect_set("subtree").alias("gone")))
     kept = F.filter("blocks", lambda b: F.col("gone").isNull() | ~F.arrays_overlap(b["inside"], "gone"))
