@@ -31,7 +31,7 @@ SEGMENT = 1 << 19
 BUCKET_BYTES = 16 << 20
 
 _VALUES = np.random.default_rng(50).integers(1, 2**64 - 1, 256, dtype=np.uint64)
-_FIELDS = {"rank": "<u8", "context": "<u4", "doc": "<i8", "start": "<u4", "end": "<u4"}
+_FIELDS = {"rank": "<u8", "context": "<u8", "doc": "<i8", "start": "<u4", "end": "<u4"}
 _SPANS = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _FOUND = "doc_id long, span long, open boolean"
 
@@ -118,7 +118,7 @@ def _runs(group: list[tuple[int, int, bytes]]) -> dict[str, np.ndarray]:
     shift = np.array([at for _, at, _ in group]) - begins
     return {
         "rank": least[start],
-        "context": names.of(start, end + LENGTH - 1) >> np.uint64(32),
+        "context": names.of(start, end + LENGTH - 1),
         "doc": np.array([doc for doc, *_ in group])[piece],
         "start": start + shift[piece],
         "end": end + shift[piece],
@@ -137,7 +137,7 @@ def _has_earlier(rank: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 def _whole(runs: dict[str, np.ndarray]) -> np.ndarray:
     """A rank of the run's whole text."""
-    return runs["rank"] ^ mix(runs["context"].astype(np.uint64) + np.uint64(1))
+    return runs["rank"] ^ mix(runs["context"] + np.uint64(1))
 
 
 def _deal(runs: dict[str, np.ndarray], settled: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -220,7 +220,7 @@ def _second_ranks(buckets: int):
                 place = begins[piece] + inner
                 start = np.array([a for _, a, _ in some])[piece] + inner
                 rank = names.of(place, place + LENGTH)
-                runs = {"rank": rank, "context": np.zeros(len(rank), "u4"), "doc": np.array([d for d, *_ in some])[piece], "start": start, "end": start + 1}
+                runs = {"rank": rank, "context": np.zeros(len(rank), "u8"), "doc": np.array([d for d, *_ in some])[piece], "start": start, "end": start + 1}
                 yield _deal(runs, _has_earlier(rank, runs["doc"]), buckets)
 
     return run
