@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -51,6 +52,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {bytes(as_byte[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The strings that the vocabulary file declares as tokens of their own."""
+    with open(path, encoding="utf-8") as file:
+        added = json.load(file).get("added_tokens", [])
+    if any(t.get(flag) for t in added for flag in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens that depend on the text around them are not supported")
+    return {t["content"]: t["id"] for t in added}
+
+
 class Phase(NamedTuple):
     """A run of windows filled in the same proportions."""
 
@@ -112,14 +122,23 @@ def place(phases: list[Phase], queue: int, start: int, end: int, size: int = WIN
     return np.concatenate(found, axis=1) if found else np.empty((3, 0), dtype=np.int64)
 
 
-def _tokenize(shared, queues: dict[str, int], end: int):
+def _tokenize(shared, added: dict[str, int], queues: dict[str, int], end: int):
+    # Of several that start at one place the longest counts.
+    marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        narrow = "<u2" if max([end, *shared.value.values(), *added.values()]) < 1 << 16 else "<u4"
+
+        def encode(text: str) -> list[int]:
+            parts = marks.split(text) if marks else [text]
+            return [i for k, part in enumerate(parts) for i in ([added[part]] if k % 2 else encoding.encode_ordinary(part))]
+
         part = TaskContext.get().partitionId()
         counts = dict.fromkeys(range(len(queues) + 1), 0)
         for batch in in_small_batches(batches):
             ids = [
-                np.array([*encoding.encode_ordinary(text or ""), end], dtype="<u4")
+                np.array([*encode(text or ""), end], dtype="<u4")
                 for text in batch.column(2).to_pylist()
             ]
             queue = [queues.get(source, len(queues)) for source in batch.column(1).to_pylist()]
@@ -127,7 +146,6 @@ def _tokenize(shared, queues: dict[str, int], end: int):
             for q, x in zip(queue, ids, strict=True):
                 before.append(counts[q])
                 counts[q] += len(x)
-            narrow = "<u2" if len(shared.value) < 1 << 16 and end < 1 << 16 else "<u4"
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0), pa.array([part] * len(ids), pa.int64()), pa.array(queue, pa.int32()),
@@ -188,8 +206,8 @@ def pack(
 
     Takes ``doc_id``, ``text`` and ``source``; other columns are ignored. Each
     text is encoded with the byte-level vocabulary file ``tokenizer`` (by default
-    ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``), special tokens' strings as
-    ordinary text, and closed with ``end_of_text``; a NULL or empty text is that
+    ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``), its added tokens' strings as
+    those tokens, and closed with ``end_of_text``; a NULL or empty text is that
     token alone. Every window holds the sources in proportion to their tokens.
     ``favour`` draws a large source at a multiple of that rate until it runs out.
     A NULL source counts as a small one. Only the last window can stay unfilled;
@@ -210,7 +228,7 @@ def pack(
     texts = documents.select(F.col("doc_id").cast("long"), "source", "text")
     tokens = materialize(
         texts.mapInArrow(
-            _tokenize(spark.sparkContext.broadcast(read_ranks(path)), queues, end_of_text),
+            _tokenize(spark.sparkContext.broadcast(read_ranks(path)), read_added_tokens(path), queues, end_of_text),
             "doc_id long, part long, queue int, before long, doc_tokens long, ids binary",
         )
     )
