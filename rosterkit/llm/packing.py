@@ -1,6 +1,7 @@
 """Pack tokenised documents into fixed windows that hold a given mixture of sources.
 
-Each large source is a queue of tokens; small ones share a queue. Windows are
+Each large source is a queue of tokens; small ones share a queue, in which their
+documents take turns by how much of its source comes before each. Windows are
 filled by deficit round-robin: every turn adds a queue's share of the window to
 its credit, whole tokens are taken, and the fraction left is carried into the
 next window. The credit after any number of windows follows from the shares
@@ -14,6 +15,7 @@ import json
 import os
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterkit.llm.batches import in_small_batches
@@ -31,8 +33,12 @@ WINDOW_TOKENS = 2048
 END_OF_TEXT = 1
 #: A queue holds at least this share of all tokens, so there are 100 at most.
 LEAST_SHARE = 0.01
+#: The lowest multiple at which a source can be drawn.
+LEAST_RATE = 1e-3
 SHARE_PARTS = 1 << 16
 PARTS_IN_BLOCK = 4096
+#: Documents of small sources are put in order in blocks of about so many tokens.
+MIXED_TOKENS = 1 << 22
 
 #: How byte-level vocabularies split text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -122,7 +128,7 @@ def place(phases: list[Phase], queue: int, start: int, end: int, size: int = WIN
     return np.concatenate(found, axis=1) if found else np.empty((3, 0), dtype=np.int64)
 
 
-def _tokenize(shared, added: dict[str, int], queues: dict[str, int], end: int):
+def _tokenize(shared, added: dict[str, int], end: int):
     # Of several that start at one place the longest counts.
     marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
 
@@ -135,24 +141,23 @@ def _tokenize(shared, added: dict[str, int], queues: dict[str, int], end: int):
             return [i for k, part in enumerate(parts) for i in ([added[part]] if k % 2 else encoding.encode_ordinary(part))]
 
         part = TaskContext.get().partitionId()
-        counts = dict.fromkeys(range(len(queues) + 1), 0)
+        counts = Counter()
         for batch in in_small_batches(batches):
             ids = [
                 np.array([*encode(text or ""), end], dtype="<u4")
                 for text in batch.column(2).to_pylist()
             ]
-            queue = [queues.get(source, len(queues)) for source in batch.column(1).to_pylist()]
             before = []
-            for q, x in zip(queue, ids, strict=True):
-                before.append(counts[q])
-                counts[q] += len(x)
+            for source, x in zip(batch.column(1).to_pylist(), ids, strict=True):
+                before.append(counts[source])
+                counts[source] += len(x)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0), pa.array([part] * len(ids), pa.int64()), pa.array(queue, pa.int32()),
+                    batch.column(0), pa.array([part] * len(ids), pa.int64()), batch.column(1),
                     pa.array(before, pa.int64()), pa.array(map(len, ids), pa.int64()),
                     pa.array([x.astype(narrow).tobytes() for x in ids], pa.binary()),
                 ],
-                ["doc_id", "part", "queue", "before", "doc_tokens", "ids"],
+                ["doc_id", "part", "source", "before", "doc_tokens", "ids"],
             )
 
     return run
@@ -163,7 +168,7 @@ def _tail_lengths(tokens: int) -> list[int]:
     return [1 << k for k in reversed(range(tokens.bit_length())) if tokens >> k & 1]
 
 
-def _pieces(phases: list[Phase], merged: list[int], total: int, size: int):
+def _pieces(phases: list[Phase], total: int, size: int):
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     full = total // size
     tail = np.cumsum([0, *_tail_lengths(total % size)])
@@ -173,7 +178,7 @@ def _pieces(phases: list[Phase], merged: list[int], total: int, size: int):
             rows = []
             for doc, queue, at, n, raw in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 ids = np.frombuffer(raw, dtype=f"<u{len(raw) // n}").astype("<u4")
-                window, offset, token = place(phases, merged[queue], at, at + n, size)
+                window, offset, token = place(phases, queue, at, at + n, size)
                 start = token - at
                 if len(window) and window[-1] == full:
                     # Cut once more where the last window is divided.
@@ -209,7 +214,9 @@ def pack(
     ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``), its added tokens' strings as
     those tokens, and closed with ``end_of_text``; a NULL or empty text is that
     token alone. Every window holds the sources in proportion to their tokens.
-    ``favour`` draws a large source at a multiple of that rate until it runs out.
+    A source of under ``LEAST_SHARE`` of all tokens does so over several windows:
+    at any point of the small ones' queue it is within one of its documents of its
+    share. ``favour`` draws a source at a multiple of that rate until it runs out.
     A NULL source counts as a small one. Only the last window can stay unfilled;
     it is divided into sequences whose lengths are powers of two.
 
@@ -219,60 +226,77 @@ def pack(
     """
     spark = documents.sparkSession
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    sources = documents.groupBy("source").agg(F.count("*").alias("n"))
-    count = documents.count()
-    large = sources.where(F.col("source").isNotNull() & (F.col("n") >= LEAST_SHARE * count))
-    names = sorted(row["source"] for row in large.collect())  # 100 at most
-    queues = {name: q for q, name in enumerate(names)}
-
-    texts = documents.select(F.col("doc_id").cast("long"), "source", "text")
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
     tokens = materialize(
         texts.mapInArrow(
-            _tokenize(spark.sparkContext.broadcast(read_ranks(path)), read_added_tokens(path), queues, end_of_text),
-            "doc_id long, part long, queue int, before long, doc_tokens long, ids binary",
+            _tokenize(spark.sparkContext.broadcast(read_ranks(path)), read_added_tokens(path), end_of_text),
+            "doc_id long, part long, source string, before long, doc_tokens long, ids binary",
         )
     )
-    segments = materialize(tokens.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("n")))
-    totals = {row["queue"]: row["n"] for row in segments.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    merged = _merge_small([totals.get(q, 0) for q in range(len(names) + 1)])
-    sums, weights = [0] * (max(merged) + 1), [0.0] * (max(merged) + 1)
-    for q, to in enumerate(merged):
-        sums[to] += totals.get(q, 0)
-        weights[to] += totals.get(q, 0) * (favour or {}).get(names[q] if q < len(names) else None, 1.0)
-    phases = schedule(sums, weights, size)
-
-    starts = _segment_starts(segments.withColumn("to", F.array(*map(F.lit, merged))[F.col("queue")]))
-    placed = tokens.join(materialize(starts), ["queue", "part"]).select(
-        "doc_id", "queue", (F.col("before") + F.col("start")).alias("at"), "doc_tokens", "ids"
+    segments = materialize(tokens.groupBy("source", "part").agg(F.sum("doc_tokens").alias("n")))
+    total = segments.agg(F.sum("n")).first()[0] or 0
+    large = segments.where("source is not null").groupBy("source").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_SHARE * total)
+    queue = _number_in(_own_queues({row["source"]: row["n"] for row in large.collect()}, total))  # 100 at most
+    rates = {source: max(float(rate), LEAST_RATE) for source, rate in (favour or {}).items()}
+    rate = F.get(F.array(*map(F.lit, [1.0, *rates.values()])), _number_in(list(rates)))
+    held = segments.groupBy(queue.alias("queue")).agg(F.sum("n").alias("n"), F.sum(F.col("n") * rate).alias("weight")).collect()
+    totals, weights = [0] * (1 + max((row["queue"] for row in held), default=0)), {row["queue"]: row["weight"] for row in held}
+    for row in held:
+        totals[row["queue"]] = row["n"]
+    phases = schedule(totals, [weights.get(q, 0.0) for q in range(len(totals))], size)
+
+    starts = materialize(_segment_starts(segments, "source")).withColumnsRenamed({"source": "of", "part": "by"})
+    located = tokens.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("by"))).select(
+        "doc_id", "source", queue.alias("queue"), (F.col("before") + F.col("start")).alias("at"), "total", "doc_tokens", "ids"
     )
+    placed = located.where("queue > 0").select("doc_id", "queue", "at", "doc_tokens", "ids")
+    if totals[0]:
+        placed = placed.unionByName(_take_turns(located.where("queue = 0"), rate, weights[0]))
     return placed.mapInArrow(
-        _pieces(phases, merged, sum(sums), size),
+        _pieces(phases, total, size),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
     )
 
 
-def _merge_small(totals: list[int]) -> list[int]:
-    """For each queue the one it becomes: those under the least share become one,
-    joined by the next larger until that one is large enough too."""
-    order = sorted(range(len(totals)), key=lambda q: totals[q])
-    joined, held = set(), 0
-    for q in order:
-        if totals[q] >= LEAST_SHARE * sum(totals) and (not held or held >= LEAST_SHARE * sum(totals)):
-            break
-        joined.add(q)
-        held += totals[q]
-    own = [q for q in range(len(totals)) if q not in joined]
-    return [own.index(q) if q in own else len(own) for q in range(len(totals))]
+def _number_in(names: list[str]) -> Column:
+    """The place of the row's source in a short list, from 1, or 0."""
+    return F.coalesce(F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("source")), F.lit(0)).cast("int")
+
 
+def _own_queues(large: dict[str, int], total: int) -> list[str]:
+    """The large sources that get a queue of their own. If all others hold less
+    than the least share, the smallest large one joins them."""
+    names, rest = sorted(large, key=lambda s: (-large[s], s)), total - sum(large.values())
+    if 0 < rest < LEAST_SHARE * total:
+        names.pop()
+    return names
 
-def _segment_starts(segments: DataFrame) -> DataFrame:
-    """Where each task's tokens start in their queue. Sums run over blocks of
-    tasks first, so no window holds a queue's whole list of tasks."""
+
+def _take_turns(docs: DataFrame, rate: Column, weight: float) -> DataFrame:
+    """Order the shared queue so that all its sources advance at an even pace."""
+    # Sources start at different points of their first document, or all would have it at once.
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    turn = (F.col("at") + shift * F.col("doc_tokens")) / (F.col("total") * rate)
+    mixed = docs.withColumn("turn", turn).withColumn("part", F.floor(F.col("turn") * (int(weight) // MIXED_TOKENS + 1)))
+    starts = materialize(_segment_starts(materialize(mixed.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("n"))), "queue"))
+    earlier = Window.partitionBy("part").orderBy("turn", "source", "at").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = mixed.withColumn("ahead", F.coalesce(F.sum("doc_tokens").over(earlier), F.lit(0)))
+    return ahead.join(starts.select("part", "start"), "part").select(
+        "doc_id", "queue", (F.col("ahead") + F.col("start")).alias("at"), "doc_tokens", "ids"
+    )
+
+
+def _segment_starts(segments: DataFrame, key: str) -> DataFrame:
+    """Where each part's tokens start among those of its key, and how many the key
+    has. Sums run over blocks of parts first, so no window holds a key's whole list."""
     blocked = segments.withColumn("block", F.floor(F.col("part") / PARTS_IN_BLOCK))
-    by_block = blocked.groupBy("to", "queue", "block").agg(F.sum("n").alias("held"))
-    earlier = Window.partitionBy("to").orderBy("queue", "block").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy("to", "queue", "block").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = by_block.select("to", "queue", "block", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("ahead"))
-    return blocked.join(ahead, ["to", "queue", "block"]).select(
-        "queue", "part", (F.col("ahead") + F.coalesce(F.sum("n").over(inside), F.lit(0))).alias("start")
+    by_block = blocked.groupBy(key, "block").agg(F.sum("n").alias("held"))
+    earlier = Window.partitionBy(key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "block").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = by_block.select(
+        F.col(key).alias("of"), F.col("block").alias("at_block"), F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("ahead"),
+        F.sum("held").over(Window.partitionBy(key)).alias("total"),
+    )
+    return blocked.join(ahead, F.col(key).eqNullSafe(F.col("of")) & (F.col("block") == F.col("at_block"))).select(
+        key, "part", (F.col("ahead") + F.coalesce(F.sum("n").over(inside), F.lit(0))).alias("start"), "total"
     )
