@@ -30,8 +30,8 @@ from rosterkit.session import materialize
 #: 40 bands of 4 minima miss a pair of similarity 0.75 once in four million times.
 BANDS = 40
 ROWS = 4
-#: Estimates this far under the threshold are still confirmed: over four standard deviations.
-MARGIN = 0.15
+#: Estimates this far under the threshold are still confirmed, so that they lose fewer pairs than the bands.
+MARGIN = 0.2
 BLOCK = 1000
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, (BANDS * ROWS, 1), dtype=np.uint32) * 2 + 1
