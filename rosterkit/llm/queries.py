@@ -10,6 +10,8 @@ from rosterkit.llm.decontamination import contamination
 from rosterkit.llm.near_duplicates import near_duplicates
 from rosterkit.llm.packing import pack
 from rosterkit.llm.page_text import main_text
+from rosterkit.llm.personal_data import personal_data_report
+from rosterkit.llm.phrases import mine_phrases
 from rosterkit.llm.quality import score_quality
 from rosterkit.llm.repeated_passages import repeated_passage_report
 from rosterkit.llm.repeated_sentences import remove_repeated_sentences
@@ -82,3 +84,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without runs of sentences that an earlier one has."""
     return remove_repeated_sentences(_table(spark, folder, "documents"))
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The most closely bound phrases of each language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document shows personal data."""
+    return personal_data_report(_table(spark, folder, "documents"))
