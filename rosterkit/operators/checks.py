@@ -99,6 +99,16 @@ def check_key_format(staged: DataFrame, column: str, pattern: str) -> DataFrame:
     return bad.groupBy(column).agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def key_repairs(staged: DataFrame, column: str, pattern: str, misspelt: str, prefix: str) -> DataFrame:
+    """The values that :func:`check_key_format` lists, each with the key it stands
+    for: ``prefix`` and the first group of ``misspelt``, or NULL if that doesn't
+    match. ``known`` tells whether a row holds that key."""
+    found = F.regexp_extract(column, misspelt, 1)
+    bad = check_key_format(staged, column, pattern).withColumn("repaired_id", F.when(found != "", F.concat(F.lit(prefix), found)))
+    held = staged.select(F.col(column).alias("repaired_id"), F.lit(True).alias("held")).where(F.col("repaired_id").rlike(pattern)).distinct()
+    return bad.join(held, "repaired_id", "left").select(column, "repaired_id", "row_count", F.coalesce("held", F.lit(False)).alias("known"))
+
+
 def check_dependency(df: DataFrame, lhs: str, rhs: Sequence[str]) -> DataFrame:
     """Every (lhs, rhs...) combination of an lhs value seen with more than one
     rhs combination (NULL counts as a value), with row counts."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rosterkit.operators import positions as P
@@ -20,32 +20,52 @@ def apply_position_feed(
     history: DataFrame, employee: DataFrame, titles: DataFrame, events: DataFrame, state_root: str,
     kinds: tuple[str, ...] = P.EVENT_TYPES,
 ) -> DataFrame:
-    """Apply the events that no earlier run has seen, and return the history.
-
-    A run starts from the history that the last recorded run left, or from
-    ``history`` if there is none. It writes the new history, the rejected events
-    and the ids of all events it has seen into a folder of its own, and then
+    """Apply the feed to the loaded history, and return the history.
+
+    A run checks the events that no earlier run has seen, adds the valid ones to
+    those of all earlier runs and applies them together, in order of effective
+    date, to the history as it was loaded at first. So an event that comes late
+    gives the same history as one that came in time, however the events are
+    spread over runs. The run writes the new history, the accepted and rejected
+    events and the ids of all it has seen into a folder of its own, and then
     records that folder. A stop before the record leaves the earlier history
     current and the events unseen; a rerun without new events changes nothing.
     """
     spark = history.sparkSession
-    runs = sorted(ledger.entries(spark, f"{state_root}/_runs", _RUN_SCHEMA).collect())
+    runs = applied_runs(spark, state_root)
     fresh = events
     if runs:
-        history = spark.read.schema(history.schema).parquet(f"{runs[-1]['path']}/history")
-        seen = spark.read.schema("event_id bigint").parquet(*(f"{r['path']}/seen" for r in runs))
+        seen = spark.read.schema("event_id bigint").parquet(*(f"{path}/seen" for path in runs))
         fresh = events.join(seen, "event_id", "left_anti")
         if fresh.isEmpty():
-            return history
+            return spark.read.schema(history.schema).parquet(f"{runs[-1]}/history")
+        history = spark.read.schema(history.schema).parquet(f"{runs[0]}/loaded")
     checked = materialize(P.with_event_checks(fresh, employee, titles))
     out = f"{state_root}/runs/{uuid.uuid4().hex}"
-    P.apply_events(history, P.valid_events(checked, kinds)).write.parquet(f"{out}/history")
+    if not runs:
+        history.write.parquet(f"{out}/loaded")
+        history = spark.read.schema(history.schema).parquet(f"{out}/loaded")
+    P.valid_events(checked, kinds).write.parquet(f"{out}/accepted")
+    accepted = spark.read.schema(checked.schema).parquet(*(f"{path}/accepted" for path in [*runs, out]))
+    P.apply_events(history, accepted).write.parquet(f"{out}/history")
     P.event_rejects(checked).write.parquet(f"{out}/rejects")
     checked.select("event_id").distinct().write.parquet(f"{out}/seen")
     ledger.record(spark, f"{state_root}/_runs", [(len(runs), out)], _RUN_SCHEMA)
     return spark.read.parquet(f"{out}/history")
 
 
+def applied_runs(spark: SparkSession, state_root: str) -> list[str]:
+    """The folders of all recorded runs, oldest first."""
+    return [row["path"] for row in sorted(ledger.entries(spark, f"{state_root}/_runs", _RUN_SCHEMA).collect())]
+
+
+def rejected_events(spark: SparkSession, state_root: str) -> DataFrame:
+    """The events that recorded runs have refused, each with the reason."""
+    schema = "event_id bigint, emp_id string, reason string"
+    runs = applied_runs(spark, state_root)
+    return spark.read.schema(schema).parquet(*(f"{path}/rejects" for path in runs)) if runs else spark.createDataFrame([], schema)
+
+
 # ----------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

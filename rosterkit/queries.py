@@ -17,6 +17,7 @@ from rosterkit.operators import checks as K
 from rosterkit.operators import positions as PP
 from rosterkit.plans import access as PA
 from rosterkit.plans import audit as AU
+from rosterkit.plans import careers as CA
 from rosterkit.plans import clean as C
 from rosterkit.plans import feed as FD
 from rosterkit.plans import incremental as INC
@@ -30,7 +31,7 @@ from rosterkit.sources import deliveries as DL
 from rosterkit.sources import extract as X
 from rosterkit.sources import feeds
 from rosterkit.sources.tables import publish_tables, read_published
-from rosterkit.spec import EMPLOYEE_ID_PATTERN, LOOKUPS, MODEL_TABLES
+from rosterkit.spec import EMPLOYEE_ID_PATTERN, LOOKUPS, MISSPELT_ID_PATTERN, MODEL_TABLES
 from rosterkit.streaming import events as SE
 from rosterkit.streaming import headcount as SH
 from rosterkit.streaming import ingest as SI
@@ -448,6 +449,51 @@ def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return INC.snapshot_sizes(clean_table(spark, data_dir))
 
 
+# ------------------------------------------------------------------ careers
+
+
+def _merged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The positions that merging every delivery leaves, and the cleaned staged rows."""
+    clean = clean_table(spark, data_dir)
+    return INC.merge_pending(INC.empty_state(spark), clean).positions, clean
+
+
+def history_as_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job history with the department, manager and office of the time."""
+    return CA.history_as_recorded(_merged(spark, data_dir)[0])
+
+
+def service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's periods of unbroken service."""
+    return CA.service_periods(_merged(spark, data_dir)[0])
+
+
+def headcount_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount at each month's end against the year before."""
+    return CA.headcount_growth(*_merged(spark, data_dir))
+
+
+def pay_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change of title and pay from each position to the next."""
+    return CA.pay_progression(_merged(spark, data_dir)[0])
+
+
+def retention_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Former employees and until when their records must be kept."""
+    return CA.retention_register(*_merged(spark, data_dir))
+
+
+def tenure_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years since hire of current staff: median and range per department."""
+    clean = clean_table(spark, data_dir)
+    return CA.tenure_by_department(M.build_model(clean), clean)
+
+
+def employee_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which employee id each misspelt one stands for."""
+    return K.key_repairs(staged_rows(spark, data_dir), "emp_id", EMPLOYEE_ID_PATTERN, MISSPELT_ID_PATTERN, "E")
+
+
 # ------------------------------------------------------------------ streams
 
 

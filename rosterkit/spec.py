@@ -142,6 +142,8 @@ SALARY_LIMIT = 100_000_000
 
 # Employee ids are the letter E followed by nine digits.
 EMPLOYEE_ID_PATTERN = r"^E[0-9]{9}\z"
+# Misspelt ids whose meaning is clear: other case, outer spaces, or EMP- before the digits.
+MISSPELT_ID_PATTERN = r"(?i)\A *(?:E|EMP-)([0-9]{9}) *\z"
 
 # Position status labels.
 STATUS_CURRENT = "Current"

@@ -86,7 +86,31 @@ def test_feed_rerun_changes_nothing(spark, scratch, stop_before_record):
     first = apply(1, 3)
     assert len(first) == 2 and apply(1, 3) == first
     assert len(apply(1, 2, 3)) == 3
-    assert spark.read.parquet(f"{scratch}/runs/*/rejects").where("event_id = 3").count() == 2  # the stopped run's and one more
+    assert [r.event_id for r in feed.rejected_events(spark, scratch).collect()] == [3]
+
+
+def test_late_events_change_the_history_as_if_in_time(spark, scratch):
+    model = M.build_model(C.clean_staging(X.stage_rows(extract_rows(spark, {}))))
+    names = [f.name for f in POSITION_EVENT_SCHEMA.fields]
+    # Made-up job changes: the one of July arrives after that of August.
+    july, august, leave = (
+        (1, "CHANGE", dt.date(2026, 7, 1), 10), (2, "CHANGE", dt.date(2026, 8, 1), 20), (3, "LEAVE", dt.date(2026, 9, 1), None),
+    )
+
+    def apply(folder, *events):
+        rows = [
+            {"event_id": n, "emp_id": "E000000001", "event_type": kind, "effective_dt": day, "job_title": "Analyst", "salary": pay, "recorded_at": dt.datetime(2026, 7, n)}
+            for n, kind, day, pay in events
+        ]
+        table = spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], POSITION_EVENT_SCHEMA)
+        out = feed.apply_position_feed(model.employee_job_history, model.employee, model.job_title, table, f"{scratch}/{folder}")
+        return sorted(tuple(r) for r in out.collect())
+
+    at_once = apply("one", july, august, leave)
+    apply("three", august)
+    open_once = apply("three", august, july)
+    assert [str(r[4]) for r in open_once if r[5] is None] == ["2026-08-01"]
+    assert apply("three", leave) == at_once
 
 
 def test_unusual_values(spark):
