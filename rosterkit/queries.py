@@ -422,6 +422,11 @@ def unmatched_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return SR.unmatched_searches(model(spark, data_dir), feeds.name_searches(spark, data_dir))
 
 
+def history_search_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history search as a SQL function, called for every logged search."""
+    return SR.count_found_rows(model(spark, data_dir), feeds.name_searches(spark, data_dir))
+
+
 # ------------------------------------------------------------------ deliveries
 
 
