@@ -26,6 +26,8 @@ from rosterkit.plans import model as M
 from rosterkit.plans import reports as R
 from rosterkit.plans import search as SR
 from rosterkit.plans import titles as TT
+from rosterkit.plans import trail as TR
+from rosterkit.plans import update as UP
 from rosterkit.session import work_path
 from rosterkit.sources import deliveries as DL
 from rosterkit.sources import extract as X
@@ -449,6 +451,19 @@ def incremental_model_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(M.JOB_HISTORY.schema).parquet(f"{path}/employee_job_history")
 
 
+def checked_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One update of the model by deliveries, events and title edits, with all rules kept."""
+    events, requests = feeds.position_events(spark, data_dir), feeds.title_requests(spark, data_dir)
+    return UP.update_model(clean_table(spark, data_dir), events, requests, work_path(spark, "update"))
+
+
+def model_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery inserted, changed or removed in the six tables."""
+    root = work_path(spark, "merge")
+    TR.merge_with_trail(clean_table(spark, data_dir), root)
+    return TR.read_trail(spark, root)
+
+
 def batch_snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model sizes after each delivery."""
     return INC.snapshot_sizes(clean_table(spark, data_dir))
