@@ -1,10 +1,10 @@
 """Group the spelling variants of a vocabulary: words that differ by one letter.
 
 Words are followed through a trie of all words. A state is a word, a position in
-it, a node of the trie and the number of edits so far; every level joins the
-states with the children of their nodes. Of two words that differ by one letter,
-the first or the last half agrees, so words are followed from both ends, each
-time with an edit allowed only in the second half, where a node has few children.
+it, a node of the trie and the number of edits so far, and goes on by joins with
+the trie's edges. Of two words that differ by one letter, the first or the last half
+agrees, so words are followed from both ends, each time with an edit allowed only in
+the second half, where a node has few children.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,8 @@ from rosterkit.session import materialize
 LETTERS = r"[A-Za-zÀ-ÿ]+"
 #: Longer words take no part in the trie; they are compared by what is left of them without each letter.
 TRIE_LETTERS = 24
+#: Letters after an edit that must agree for a state to go over it.
+LOOK_AHEAD = 3
 _PRIME = (1 << 61) - 1
 
 
@@ -44,46 +45,31 @@ def count_words(documents: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _letter(position: Column) -> Column:
-    """A text's letter at a position; empty from its end on."""
-    return F.substring(F.col("text"), position + 1, F.lit(1))
-
-
 def _near_in_trie(words: DataFrame) -> DataFrame:
     """``word, near`` for short words, each pair at least one way round.
 
-    A step takes two letters: nodes are joined on the one that follows the child,
-    so that a replaced letter leads only to nodes that agree with the next one.
-    The end of a word counts as an empty letter."""
+    All words stand at all nodes of their second half before the first edit. One
+    join with the edges takes each over the edit, onto a sibling of its next letter
+    that continues with the same letters. A second one follows it to its end: no
+    further edit is allowed, so there is only one way, which is taken in one step.
+    """
     texts = materialize(
         words.select("word", F.lit("first").alias("half"), F.col("word").alias("text"))
         .unionByName(words.select("word", F.lit("last").alias("half"), F.reverse("word").alias("text")))
         .withColumn("size", F.length("text"))
     )
-    sizes = [row["size"] for row in texts.select("size").distinct().collect()]
-    keys, at = ["half", "node", "follower"], F.col("position")
-    waiting = {}  # edited states by the depth of their nodes
-    ended = [texts.limit(0).select("word", "half", "text")]
-    for depth in range(min(sizes, default=0) // 2, max(sizes, default=-1) + 1):
-        if not any(size // 2 <= depth < size for size in sizes) and (depth not in waiting or waiting[depth].isEmpty()):
-            continue
-        position, node = F.lit(depth), F.left("text", F.lit(depth)).alias("node")
-        reached = texts.where(F.col("size") >= depth)
-        children = reached.select("half", node, _letter(position).alias("child"), _letter(position + 1).alias("follower")).distinct()
-        fresh = reached.where(F.floor(F.col("size") / 2) <= depth).where(F.col("size") > depth).select("word", "half", "text", "size", position.alias("position"), node)
-        agrees = fresh.withColumn("position", at + 1)
-        if depth in waiting:
-            agrees = agrees.unionByName(waiting.pop(depth))
-        steps = fresh.withColumn("replaced", F.lit(True)).unionByName(agrees.withColumn("replaced", F.lit(False))).withColumn("follower", _letter(at + 1)).join(children, keys)
-        moved = materialize(
-            steps.where((F.col("child") == _letter(at)) != F.col("replaced"))
-            .select("word", "half", "text", "size", (at + 2).alias("position"), F.concat("node", "child", "follower").alias("node"))
-        )
-        # States past a word's end have also met the end of the word that their node stands for.
-        ended.append(moved.where(at > F.col("size")).select("word", "half", F.col("node").alias("text")))
-        waiting[depth + 2] = moved.where(at <= F.col("size"))
-    near = F.when(F.col("half") == "last", F.reverse("text")).otherwise(F.col("text")).alias("near")
-    return materialize(reduce(DataFrame.unionByName, ended).select("word", near))
+    at, text = F.col("position"), F.col("text")
+    places = F.sequence(F.floor(F.col("size") / 2).cast("int"), F.col("size") - 1)
+    states = texts.where("size > 0").select("*", F.explode(places).alias("position")).select(
+        "word", "half", "size", F.left(text, at).alias("node"), F.substring(text, at + 1, F.lit(1)).alias("letter"),
+        F.substring(text, at + 2, F.col("size")).alias("rest"), F.substring(text, at + 2, F.lit(LOOK_AHEAD)).alias("ahead"),
+    )
+    edges = states.select("half", "size", "node", "ahead", F.col("letter").alias("child")).distinct()
+    replaced = states.join(edges, ["half", "size", "node", "ahead"]).where("child != letter")
+    edited = replaced.select("word", "half", F.concat("node", "child", "rest").alias("text")).unionByName(
+        states.select("word", "half", F.concat("node", "rest").alias("text"))
+    )
+    return materialize(edited.join(texts.select(F.col("word").alias("near"), "half", "text"), ["half", "text"]).select("word", "near"))
 
 
 def _without_each_letter(word: str) -> list[int]:
@@ -115,9 +101,15 @@ def _near_by_rests(words: DataFrame) -> DataFrame:
     other = rests.select(F.col("id").alias("near_id"), F.col("place").alias("near_place"), "rest")
     replaced = rests.where("place >= 0").join(other.withColumnRenamed("near_place", "place"), ["place", "rest"]).where("id < near_id")
     left_out = rests.where("place >= 0").join(other.where("near_place = -1"), "rest")
-    pairs = replaced.select("id", "near_id").unionByName(left_out.select("id", "near_id")).distinct()
-    found = pairs.join(named, "id").join(named.select(F.col("word").alias("near"), F.col("id").alias("near_id")), "near_id")
-    return found.where(F.levenshtein("word", "near", 1) == 1).select("word", "near")
+    pairs = replaced.select("id", "near_id", "place").unionByName(left_out.select("id", "near_id", "place"))
+    once = pairs.groupBy("id", "near_id").agg(F.min("place").alias("place"))
+    found = once.join(named, "id").join(named.select(F.col("word").alias("near"), F.col("id").alias("near_id")), "near_id")
+
+    def rest(word: str) -> Column:
+        return F.concat(F.left(word, F.col("place")), F.substring(F.col(word), F.col("place") + 2, F.length(word)))
+
+    same = rest("word") == F.when(F.length("word") == F.length("near"), rest("near")).otherwise(F.col("near"))
+    return found.where(same).select("word", "near")
 
 
 def near_words(words: DataFrame, trie_letters: int = TRIE_LETTERS) -> DataFrame:
