@@ -128,6 +128,23 @@ def place(phases: list[Phase], queue: int, start: int, end: int, size: int = WIN
     return np.concatenate(found, axis=1) if found else np.empty((3, 0), dtype=np.int64)
 
 
+#: White space that the encoder's pattern can't take at once.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
+
+
+def encode_whole(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text, however much white space stands in a row.
+
+    All of a run but its last character is one piece, as the last may belong to the
+    word after it; a run at the end is one piece as a whole."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def _tokenize(shared, added: dict[str, int], end: int):
     # Of several that start at one place the longest counts.
     marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})") if added else None
@@ -138,7 +155,7 @@ def _tokenize(shared, added: dict[str, int], end: int):
 
         def encode(text: str) -> list[int]:
             parts = marks.split(text) if marks else [text]
-            return [i for k, part in enumerate(parts) for i in ([added[part]] if k % 2 else encoding.encode_ordinary(part))]
+            return [i for k, part in enumerate(parts) for i in ([added[part]] if k % 2 else encode_whole(encoding, part))]
 
         part = TaskContext.get().partitionId()
         counts = Counter()

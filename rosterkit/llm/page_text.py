@@ -36,6 +36,8 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br",
 }
+#: What holds text itself: its names say what the text is about, not that it is none.
+TEXT = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre"}
 #: Text flow and single items: never judged by how often they recur.
 FLOW = INLINE | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "html", "body", "article", "main", "figure", "figcaption"} | {
     "li", "tr", "td", "th", "dt", "dd",
@@ -56,7 +58,7 @@ UNWANTED_NAMES = {
 def _unwanted(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in UNWANTED or tag == "header" and not in_main:
         return True
-    if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
+    if not attributes or tag in TEXT or tag in ("html", "body", "article", "main") and "comment" not in attributes:
         return False
     names = {w for m in _NAMED.finditer(attributes) for w in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
     return bool(names & UNWANTED_NAMES) or "header" in names and not in_main

@@ -1,6 +1,6 @@
 """Remove sentences that stand in a passage found earlier.
 
-A passage is known by two sentences in a row. One that holds a single whole
+A passage is known by two or more sentences in a row that hold some words together. One that holds a single whole
 sentence, between parts of two others, is known by that sentence and some words
 beside it: of a passage of ``PASSAGE_WORDS`` words, at least half of what the
 sentence leaves lies on one side.
@@ -18,22 +18,31 @@ from pyspark.sql import functions as F
 from rosterkit.llm.batches import in_small_batches
 from rosterkit.session import materialize
 
-#: Splits after each sentence and keeps every character.
-SENTENCE_END = r"(?<=[.!?\n])(?=[^.!?\n])"
+#: Splits after each sentence and keeps every character. A mark inside a number, an
+#: address or initials ends none.
+SENTENCE_END = r"(?<=[.!?])(?=[^\S\n])|(?<=\n)(?=[^\n])"
+#: Sentences in a row are a passage from so many words on.
+LEAST_WORDS = 15
 #: Every whole sentence in a repeated passage of so many words is found.
 PASSAGE_WORDS = 50
 
 _RUNS = pa.list_(pa.struct([("name", pa.int64()), ("at", pa.int32()), ("until", pa.int32())]))
 
 
-def _runs(sentences: list[str] | None) -> list[tuple[int, int, int]]:
+def _runs(sentences: list[str] | None, least: int) -> list[tuple[int, int, int]]:
     """What a repeat of the text's sentences is known by: a name, and the first
     and last sentence that go with it."""
     held = [(i, words) for i, s in enumerate(sentences or []) if (words := s.split())]
     plain = [" ".join(words) for _, words in held]
-    found = [(f"{a}\n{b}", i, j) for a, b, (i, _), (j, _) in zip(plain, plain[1:], held, held[1:])]
-    if len(held) == 1:
-        found.append((plain[0], held[0][0], held[0][0]))
+    found = []
+    for k, (i, words) in enumerate(held):
+        size, last = len(words), k
+        while last + 1 < len(held) and (last == k or size < least):
+            last += 1
+            size += len(held[last][1])
+        # A short text is a passage as a whole.
+        if last > k and size >= least or k == 0:
+            found.append(("\n".join(plain[k : last + 1]), i, held[last][0]))
     for k, (i, words) in enumerate(held):
         beside = max(0, PASSAGE_WORDS - len(words) + 1) // 2
         if not beside:
@@ -46,18 +55,21 @@ def _runs(sentences: list[str] | None) -> list[tuple[int, int, int]]:
     return [(xxhash.xxh64_intdigest(name) - (1 << 63), i, j) for name, i, j in found]
 
 
-def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_small_batches(batches):
-        runs = [[dict(zip(("name", "at", "until"), run)) for run in _runs(s)] for s in batch.column(2).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(runs, _RUNS)], ["doc_id", "version", "runs"])
+def _name_runs(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_small_batches(batches):
+            runs = [[dict(zip(("name", "at", "until"), run)) for run in _runs(s, least)] for s in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(runs, _RUNS)], ["doc_id", "version", "runs"])
+
+    return run
 
 
-def remove_repeated_sentences(documents: DataFrame) -> DataFrame:
-    """Drop every sentence that, with the next one or with the words beside it,
-    also stands in a smaller document, or earlier in the same one.
+def remove_repeated_sentences(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Drop every sentence that, with the next ones up to ``least_words`` words or
+    with the words beside it, also stands in a smaller document, or earlier in the same one.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. White space around
-    and inside a sentence doesn't count. A text of one sentence goes if a smaller
+    and inside a sentence doesn't count. A text of fewer words goes if a smaller
     document is the same; parts of sentences stay. NULL stays NULL. Rows that
     share an id are told apart by their text, and whole repeated rows are treated
     alike. A row without an id keeps its text.
@@ -66,7 +78,7 @@ def remove_repeated_sentences(documents: DataFrame) -> DataFrame:
     parted = documents.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", SENTENCE_END, -1).alias("sentences"))
     kind = documents.schema["doc_id"].dataType.simpleString()
     # Written once, as both the search for first places and that for repeats read it.
-    named = materialize(parted.mapInArrow(_name_runs, f"doc_id {kind}, version long, runs array<struct<name:long,at:int,until:int>>"))
+    named = materialize(parted.mapInArrow(_name_runs(least_words), f"doc_id {kind}, version long, runs array<struct<name:long,at:int,until:int>>"))
     spans = named.select("doc_id", "version", F.inline("runs"))
     place = F.struct("doc_id", "version", "at")
     # Written first, so that Spark can split a very common run over several tasks of the join.

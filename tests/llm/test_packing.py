@@ -1,10 +1,13 @@
 """The mixture of sources in windows, where most sources are small."""
 
 import collections
+import os
 
 import numpy as np
+import tiktoken
+import tokenizers
 
-from rosterkit.llm.packing import pack
+from rosterkit.llm.packing import SPLIT, encode_whole, pack, read_ranks
 
 
 def test_few_long_documents_and_many_small_sources(spark):
@@ -25,3 +28,11 @@ def test_few_long_documents_and_many_small_sources(spark):
     pace = sum(early[s] for s in small) / sum(total[s] for s in small)
     assert all(abs(early[s] - pace * total[s]) <= longest * 1.1 for s in small)
     assert abs(early["small7"] - 3 * pace * total["small7"]) <= longest * 1.5
+
+
+def test_long_white_space_has_the_tokens_of_the_vocabulary():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT, mergeable_ranks=read_ranks(path), special_tokens={})
+    plain = tokenizers.Tokenizer.from_file(path)
+    for text in ("a" + " " * 2_000_000 + "b", "a" + "\n" * 150_000 + "b " + " " * 120_000, " \n" * 60_000 + ".", "a  b \n"):
+        assert encode_whole(encoding, text) == plain.encode(text, add_special_tokens=False).ids

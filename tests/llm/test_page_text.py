@@ -14,3 +14,12 @@ def test_recurring_content_stays(spark):
     assert found[3] == "Out of print\nYes\nitem 3\n12\ncell 3"
     assert found[50] == "Yes\nitem 50\n12\ncell 50"
     assert found[1003] == "Same\nYes\nstory 3"
+
+
+def test_names_of_headings_and_paragraphs_drop_nothing(spark):
+    body = (
+        '<article><h2 id="related-work">Related work</h2><p class="share-price">It rose.</p><h2 id="search">Search</h2>'
+        '<p>A <span class="menu">set menu</span> too.</p><div class="share">Share this</div></article>'
+    )
+    found = main_text(spark.createDataFrame([(1, "http://h.example/1", body)], "page_id long, url string, html string")).first()
+    assert found.text == "Related work\nIt rose.\nSearch\nA set menu too."
