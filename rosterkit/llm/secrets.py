@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterkit.session import materialize
+
 
 class Kind(NamedTuple):
     name: str
@@ -35,8 +37,8 @@ _HINTS = [KINDS[0].pattern, "AKIA[A-Z0-9]{16}", "[0-9a-f]{24}", "[A-Za-z0-9+/_=-
 
 #: Mean gain in log-likelihood for each character from which a token counts as random.
 THRESHOLD = 0.7
-#: Documents that training samples are taken from, at most about so many.
-SAMPLE_DOCUMENTS = 2000
+#: Shorter words are no samples.
+LEAST_LETTERS = 4
 _CODES = 128
 
 
@@ -54,10 +56,11 @@ def _characters(text: Column) -> Column:
 def train(samples: DataFrame) -> list[float]:
     """The gain in log-likelihood of each pair of characters.
 
-    ``samples`` has ``text`` of token characters and ``is_secret``. The result
-    has one number for each pair of ASCII codes, whatever the samples' size."""
-    pairs = samples.select("is_secret", F.explode(_characters(F.col("text"))).alias("pair"))
-    counted = pairs.groupBy("is_secret", "pair").agg(F.count("*").alias("n")).collect()
+    ``samples`` has ``text`` of token characters, ``is_secret`` and ``n``, how often
+    the text counts. The result has one number for each pair of ASCII codes,
+    whatever the samples' size."""
+    pairs = samples.select("is_secret", "n", F.explode(_characters(F.col("text"))).alias("pair"))
+    counted = pairs.groupBy("is_secret", "pair").agg(F.sum("n").alias("n")).collect()
     counts = {flag: [0] * _CODES**2 for flag in (True, False)}
     for row in counted:
         counts[row["is_secret"]][row["pair"]] = row["n"]
@@ -65,28 +68,47 @@ def train(samples: DataFrame) -> list[float]:
     return [math.log(random / usual) for random, usual in zip(chance[True], chance[False], strict=True)]
 
 
-def _chances(counts: list[int], weight: int = 10) -> list[float]:
-    """The chance of each character after each other. What a character seldom or
-    never precedes is filled in from how often the follower occurs at all."""
+def _chances(counts: list[int], weight: float = 0.1) -> list[float]:
+    """The chance of each character after each other. A tenth of it comes from how
+    often the follower occurs at all, so that a pair no sample has is rare and not
+    impossible, however many samples there are."""
     follower = [sum(counts[second::_CODES]) + 0.5 for second in range(_CODES)]
     share = [n / sum(follower) for n in follower]
     chances = []
     for first in range(_CODES):
         row = counts[first * _CODES : (first + 1) * _CODES]
-        chances += [(n + weight * s) / (sum(row) + weight) for n, s in zip(row, share, strict=True)]
+        own = (1 - weight) / max(1, sum(row)) if any(row) else 0
+        chances += [own * n + (weight if own else 1) * s for n, s in zip(row, share, strict=True)]
     return chances
 
 
-def samples_from(documents: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Labelled samples from a corpus: digests of its texts, written in the
-    alphabets that keys come in, are random strings; its words are identifiers."""
-    every = max(1, documents.count() // most)
-    some = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(every)) == 0).where("text is not null")
-    digest = F.unhex(F.sha2("text", 256))
+def samples_from(documents: DataFrame) -> DataFrame:
+    """Labelled samples from all texts of a corpus.
+
+    Ordinary are its words and numbers that are too short for a secret, as often as
+    they occur: as they stand, and joined the way names, constants and paths are.
+    Dates, long numbers and ruled lines are ordinary too. Random are digests of the
+    different words, written in the alphabets that keys come in."""
+    found = F.regexp_extract_all("text", F.lit(f"[A-Za-z0-9+/_=-]{{{LEAST_LETTERS},}}"), F.lit(0))
+    words = documents.select(F.explode(found).alias("word")).where(F.length("word") < TOKEN.least)
+    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    counted = materialize(words.groupBy("word").agg(F.count("*").alias("n")).repartition(tasks, "word"))
+
+    word, choice = F.col("word"), F.xxhash64("word")
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(choice, F.lit(12_000)).cast("int"))
+    rule = F.substring(F.lit("=-_+/"), F.pmod(choice, F.lit(5)).cast("int") + 1, F.lit(1))
+    joined = F.array(
+        F.concat(F.initcap(word), F.initcap(word)), F.concat_ws("_", F.upper(word), F.upper(word)), F.concat_ws("/", word, word),
+        F.date_format(day, "yyyy-MM-dd/yyyy/MM/dd_yyyyMMdd"), F.repeat(rule, F.lit(TOKEN.least)),
+        F.abs(choice).cast("string"),
+    )
+    styles = F.when(word.rlike("^[A-Za-z]+$"), F.concat(F.array(word), joined)).otherwise(F.array(word))
+    ordinary = counted.select(F.explode(styles).alias("text"), F.lit(False).alias("is_secret"), "n")
+
+    digest = F.unhex(F.sha2("word", 256))
     coded = F.regexp_replace(F.base64(digest), "=+$", "")
-    random = some.select(F.explode(F.array(F.hex(digest), F.lower(F.hex(digest)), coded, coded, coded)).alias("text"), F.lit(True).alias("is_secret"))
-    words = F.explode(F.regexp_extract_all(F.col("text"), F.lit("[A-Za-z_-]{4,}"), F.lit(0)))
-    return random.unionByName(some.select(words.alias("text"), F.lit(False).alias("is_secret")))
+    key = F.get(F.array(F.hex(digest), F.lower(F.hex(digest)), coded, coded, coded), F.pmod(choice, F.lit(5)).cast("int"))
+    return ordinary.unionByName(counted.select(key.alias("text"), F.lit(True).alias("is_secret"), F.lit(1).cast("long").alias("n")))
 
 
 def _pieces(number: int, kind: Kind) -> Column:
