@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from rosterkit.operators import access as A
 from rosterkit.operators import checks as K
 from rosterkit.operators import positions as PP
+from rosterkit.operators.misspellings import misspellings
 from rosterkit.plans import access as PA
 from rosterkit.plans import audit as AU
 from rosterkit.plans import careers as CA
 from rosterkit.plans import clean as C
 from rosterkit.plans import feed as FD
 from rosterkit.plans import incremental as INC
+from rosterkit.plans import lines as LN
 from rosterkit.plans import load as L
 from rosterkit.plans import model as M
 from rosterkit.plans import reports as R
@@ -33,7 +35,7 @@ from rosterkit.sources import deliveries as DL
 from rosterkit.sources import extract as X
 from rosterkit.sources import feeds
 from rosterkit.sources.tables import publish_tables, read_published
-from rosterkit.spec import EMPLOYEE_ID_PATTERN, LOOKUPS, MISSPELT_ID_PATTERN, MODEL_TABLES
+from rosterkit.spec import EMPLOYEE_ID_PATTERN, LOOKUPS, MISSPELT_ID_PATTERN, MODEL_TABLES, SHARED_NAMES
 from rosterkit.streaming import events as SE
 from rosterkit.streaming import headcount as SH
 from rosterkit.streaming import ingest as SI
@@ -514,6 +516,16 @@ def employee_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.key_repairs(staged_rows(spark, data_dir), "emp_id", EMPLOYEE_ID_PATTERN, MISSPELT_ID_PATTERN, "E")
 
 
+def spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt names of places, departments, titles and degrees, with the likely right ones."""
+    return misspellings(staged_rows(spark, data_dir), SHARED_NAMES)
+
+
+def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's managers up to the top, and where the line ends."""
+    return LN.reporting_lines(model(spark, data_dir).employee)
+
+
 # ------------------------------------------------------------------ streams
 
 

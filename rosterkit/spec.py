@@ -145,6 +145,9 @@ EMPLOYEE_ID_PATTERN = r"^E[0-9]{9}\z"
 # Misspelt ids whose meaning is clear: other case, outer spaces, or EMP- before the digits.
 MISSPELT_ID_PATTERN = r"(?i)\A *(?:E|EMP-)([0-9]{9}) *\z"
 
+# Columns whose values many rows share, so that a rare spelling can be told from the usual one.
+SHARED_NAMES = ("department_nm", "job_title", "location", "address", "city", "state", "education_lvl")
+
 # Position status labels.
 STATUS_CURRENT = "Current"
 STATUS_PAST = "Past"
