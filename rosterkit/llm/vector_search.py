@@ -3,7 +3,8 @@
 Both halves of a vector are quantised by a small codebook of their own; a cell
 of the index is a pair of centroids. A query visits cells from the best sum of
 its two half-products down, found with a heap, until they hold enough vectors,
-and all vectors of these cells are then compared exactly.
+and all vectors of these cells are then compared exactly. How many are enough is
+measured on a sample, so vectors in clusters need few comparisons.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from rosterkit.session import materialize
 #: Vectors that the codebooks are fitted on, at most about so many.
 SAMPLE = 20_000
 CENTROIDS = 64
-#: The share of all vectors that a query's cells hold at least. Vectors without
-#: clusters need as many for a recall of 0.9; clustered ones need far fewer.
-VISITED = 0.45
+#: The share of true neighbours that the visited cells hold in the sample.
+RECALL = 0.95
+#: Vectors of the sample that are searched for in it to measure this.
+TRIALS = 400
+#: Queries that one task compares with a shelf, at most about so many.
+SHELF_QUERIES = 100_000
 #: Cells next to each other share a shelf of about so many vectors; a larger cell has several.
 SHELF_ROWS = 4096
 
@@ -60,6 +64,25 @@ def cells_in_order(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int,
                 heapq.heappush(heap, (-(first[rows[a]] + second[columns[b]]), a, b))
 
 
+def share_to_visit(books: tuple[np.ndarray, np.ndarray], sample: np.ndarray, k: int, recall: float = RECALL) -> float:
+    """The smallest share of all vectors whose comparison finds enough true neighbours.
+
+    Some vectors of the sample are compared with all of it; for each neighbour, the
+    cells up to its own hold the share that a visit must reach. In the whole table
+    neighbours are nearer than in the sample, so this share is on the safe side."""
+    half, points = books[0].shape[1], np.unique(sample.astype(np.float64), axis=0)
+    first, second = assign(points[:, :half], books[0]), assign(points[:, half:], books[1])
+    needed = []
+    for own in range(0, len(points), -(-len(points) // TRIALS)):
+        scores = points @ points[own]
+        scores[own] = -np.inf
+        best = np.argsort(-scores, kind="stable")[: min(k, len(points) - 1)]
+        sums = (books[0] @ points[own, :half])[first] + (books[1] @ points[own, half:])[second]
+        needed.append(1 - np.searchsorted(np.sort(sums), sums[best]) / len(points))
+    needed = np.concatenate(needed)
+    return float(np.quantile(needed, recall)) if len(needed) else 1.0
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
 
@@ -95,29 +118,45 @@ def _visit(books: tuple[np.ndarray, np.ndarray], held: dict[int, int], visited:
             if not len(batch):
                 continue
             points, half = _matrix(batch.column(1)), books[0].shape[1]
-            owner, visits = [], []
+            owner, visits, least = [], [], []
             for row, (first, second) in enumerate(zip(points[:, :half] @ books[0].T, points[:, half:] @ books[1].T)):
-                found, own = 0, set()
+                found, own, reached = 0, set(), np.inf
                 for a, b in cells_in_order(first, second):
                     cell = a * len(books[1]) + b
                     if cell in held:
                         own.update(range(shelves[cell][0], sum(shelves[cell])))
-                        found += held[cell]
+                        found, reached = found + held[cell], first[a] + second[b]
                         if found >= enough:
                             break
                 owner += [row] * len(own)
                 visits += own
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(owner)) for c in batch.columns), pa.array(visits, pa.int64())], ["query_id", "query", "shelf"])
+                least += [reached] * len(own)
+            taken = (c.take(pa.array(owner, pa.int64())) for c in batch.columns)
+            yield pa.RecordBatch.from_arrays([*taken, pa.array(visits, pa.int64()), pa.array(least, pa.float64())], ["query_id", "query", "shelf", "least"])
 
     return run
 
 
-def nearest(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
+def _products(queries: np.ndarray, least: np.ndarray, points: np.ndarray, cells: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Inner products of each query with the points of the cells that it visits,
+    those whose half-products sum up to ``least`` or more. ``cells`` is sorted."""
+    half = books[0].shape[1]
+    first, second = queries[:, :half] @ books[0].T, queries[:, half:] @ books[1].T
+    slack = 1e-9 * (1 + np.abs(least))  # sums may be rounded differently here
+    products = np.full((len(queries), len(points)), -np.inf)
+    edges = np.flatnonzero(np.diff(cells, prepend=-1, append=-1))
+    for a, b in zip(edges[:-1], edges[1:]):
+        here = np.flatnonzero(first[:, cells[a] // len(books[1])] + second[:, cells[a] % len(books[1])] >= least - slack)
+        products[here, a:b] = queries[here] @ points[a:b].T
+    return products
+
+
+def nearest(rough: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> pd.DataFrame:
     """The ``k`` best points of each query, ties to the smaller id.
 
-    A matrix product picks candidates; its rounding depends on a row's place,
-    so scores are summed again in one fixed order before they are compared."""
-    rough = np.where(query_ids[:, None] == ids, -np.inf, queries @ points.T)
+    The products in ``rough`` pick candidates; their rounding depends on a row's
+    place, so scores are summed again in one fixed order before they are compared."""
+    rough[query_ids[:, None] == ids] = -np.inf
     least = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
     slack = 1e-12 * (1 + np.abs(queries).max(axis=1) * np.abs(points).max() * points.shape[1])
     row, column = np.nonzero((rough >= (least - slack)[:, None]) & (rough > -np.inf))
@@ -128,15 +167,18 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
     return pd.DataFrame({"query_id": query_ids[row[best]], "vec_id": ids[column[best]], "score": exact[best]})
 
 
-def _compare(k: int):
+def _compare(k: int, books: tuple[np.ndarray, np.ndarray]):
     def run(queries: pd.DataFrame, points: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or points.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        stacked = np.stack(points["vector"]).astype(np.float64)
-        parts = [
-            nearest(np.stack(some["query"]).astype(np.float64), some["query_id"].to_numpy(), stacked, points["vec_id"].to_numpy(), k)
-            for some in (queries.iloc[i : i + 500] for i in range(0, len(queries), 500))
-        ]
+        points = points.sort_values("cell")
+        stacked, cells, ids = np.stack(points["vector"]).astype(np.float64), points["cell"].to_numpy(), points["vec_id"].to_numpy()
+        parts = []
+        for start in range(0, len(queries), 500):
+            some = queries.iloc[start : start + 500]
+            asked = np.stack(some["query"]).astype(np.float64)
+            rough = _products(asked, some["least"].to_numpy(), stacked, cells, books)
+            parts.append(nearest(rough, asked, some["query_id"].to_numpy(), stacked, ids, k))
         return pd.concat(parts)
 
     return run
@@ -148,7 +190,7 @@ def usable(vector) -> F.Column:
     return F.coalesce(good & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, visited: float = VISITED, centroids: int = CENTROIDS) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = RECALL, centroids: int = CENTROIDS) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
     Both tables have ``vec_id`` (unique) and ``vector`` (numbers); a query's own
@@ -158,6 +200,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, visited: float =
 
     Of equal vectors only the ``k + 1`` smallest ids can ever be a result, so
     only these are kept in the index, however often a vector is repeated.
+    ``recall`` is the share of true neighbours to find, as measured on a sample.
     """
     good = vectors.select("vec_id", F.col("vector").cast("array<float>").alias("vector")).where(usable(F.col("vector")))
     sizes = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -180,11 +223,17 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, visited: float =
 
     celled = materialize(indexed.mapInArrow(_assign_cells(books), "vec_id long, vector array<float>, cell long"))
     held = {row["cell"]: row["count"] for row in celled.groupBy("cell").count().collect()}  # a row for each pair of centroids
-    visits = asked.mapInArrow(_visit(books, held, visited), "query_id long, query array<float>, shelf long")
+    visited = share_to_visit(books, sample, k, recall)
+    visits = materialize(asked.mapInArrow(_visit(books, held, visited), "query_id long, query array<float>, shelf long, least double"))
+    # A shelf that many queries visit is compared in several tasks, each with some of them.
+    slices = visits.groupBy("shelf").agg(F.ceil(F.count("*") / SHELF_QUERIES).alias("slices"))
     shelves = vectors.sparkSession.createDataFrame([(c, *x) for c, x in shelve(held).items()], "cell long, first long, shelves long")
     shelved = celled.join(shelves, "cell").select(
-        "vec_id", "vector", (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shelves"))).alias("shelf")
+        "vec_id", "vector", "cell", (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("shelves"))).alias("shelf")
     )
-    scored = visits.groupBy("shelf").cogroup(shelved.groupBy("shelf")).applyInPandas(_compare(k), "query_id long, vec_id long, score double")
+    dealt = visits.join(slices, "shelf").withColumn("slice", F.pmod(F.xxhash64("query_id"), F.col("slices"))).drop("slices")
+    copied = shelved.join(slices, "shelf").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1))).drop("slices")
+    groups = dealt.groupBy("shelf", "slice").cogroup(copied.groupBy("shelf", "slice"))
+    scored = groups.applyInPandas(_compare(k, books), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
