@@ -31,7 +31,7 @@ SEGMENT = 1 << 19
 BUCKET_BYTES = 16 << 20
 
 _VALUES = np.random.default_rng(50).integers(1, 2**64 - 1, 256, dtype=np.uint64)
-_FIELDS = {"rank": "<u8", "context": "<u8", "doc": "<i8", "start": "<u4", "end": "<u4"}
+_FIELDS = {"whole": "<u8", "rank": "<u4", "doc": "<i8", "start": "<u4", "end": "<u4"}
 _SPANS = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _FOUND = "doc_id long, span long, open boolean"
 
@@ -61,21 +61,25 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pack(runs: dict[str, np.ndarray]) -> bytes:
-    """Runs as bytes, the first byte of every number before all second ones, as
-    the upper bytes are mostly equal and so compress to nothing in a shuffle."""
-    runs = runs | {"end": runs["end"] - runs["start"]}
+    """Runs as compressed bytes, the first byte of every number before all second
+    ones. Documents are given by their distance from the run before and ends by
+    that from the start, so all but the lowest bytes are mostly zero."""
+    runs = runs | {"doc": np.diff(runs["doc"], prepend=0), "end": runs["end"] - runs["start"]}
     columns = (runs[k].astype(kind) for k, kind in _FIELDS.items())
-    return b"".join(c.view("u1").reshape(len(c), -1).T.tobytes() for c in columns)
+    planes = b"".join(c.view("u1").reshape(len(c), -1).T.tobytes() for c in columns)
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(parts: Iterable[bytes]) -> dict[str, np.ndarray]:
     width = sum(np.dtype(k).itemsize for k in _FIELDS.values())
     found = {k: [np.empty(0, kind)] for k, kind in _FIELDS.items()}
     for part in parts:
-        planes, at = np.frombuffer(part, "u1").reshape(width, -1), 0
+        packed = pa.decompress(part[8:], int.from_bytes(part[:8], "little"), "zstd", asbytes=True)
+        planes, at = np.frombuffer(packed, "u1").reshape(width, -1), 0
         for k, kind in _FIELDS.items():
             found[k].append(np.ascontiguousarray(planes[at : at + np.dtype(kind).itemsize].T).view(kind).ravel())
             at += np.dtype(kind).itemsize
+        found["doc"][-1] = np.cumsum(found["doc"][-1])
     runs = {k: np.concatenate(v) for k, v in found.items()}
     return runs | {"end": runs["end"] + runs["start"]}
 
@@ -118,7 +122,7 @@ def _runs(group: list[tuple[int, int, bytes]]) -> dict[str, np.ndarray]:
     shift = np.array([at for _, at, _ in group]) - begins
     return {
         "rank": least[start],
-        "context": names.of(start, end + LENGTH - 1),
+        "whole": least[start] ^ mix(names.of(start, end + LENGTH - 1) + np.uint64(1)),
         "doc": np.array([doc for doc, *_ in group])[piece],
         "start": start + shift[piece],
         "end": end + shift[piece],
@@ -135,20 +139,21 @@ def _has_earlier(rank: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return found
 
 
-def _whole(runs: dict[str, np.ndarray]) -> np.ndarray:
-    """A rank of the run's whole text."""
-    return runs["rank"] ^ mix(runs["context"] + np.uint64(1))
-
-
 def _deal(runs: dict[str, np.ndarray], settled: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket of ranks, and one with the runs already settled."""
+    """One row for each bucket of ranks, and one with the runs already settled.
+
+    Inside a bucket the upper half of a rank tells the prefixes apart: two that
+    share it are only looked at once more. Settled runs need no names at all."""
     live = _take(runs, ~settled)
     bucket = (live["rank"] % np.uint64(buckets)).astype(np.int64)
+    live["rank"] = live["rank"] >> np.uint64(32)
     order = np.argsort(bucket, kind="stable")
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
     rows = [(b, _pack(_take(live, order[i:j])), None) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if i < j]
     if settled.any():
-        rows.append((int(runs["rank"][0] % np.uint64(buckets)), None, _pack(_take(runs, settled))))
+        done = _take(runs, settled)
+        nameless = np.zeros(len(done["doc"]), "u8")
+        rows.append((int(runs["rank"][0] % np.uint64(buckets)), None, _pack(done | {"whole": nameless, "rank": nameless})))
     bucket, live, done = zip(*rows) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(live, pa.binary()), pa.array(done, pa.binary())], ["bucket", "live", "settled"])
 
@@ -159,7 +164,7 @@ def _first_ranks(buckets: int):
             groups = [_runs(g) for g in _pieces(*(c.to_pylist() for c in batch.columns))]
             if groups:
                 runs = {k: np.concatenate([g[k] for g in groups]) for k in _FIELDS}
-                yield _deal(runs, _has_earlier(_whole(runs), runs["doc"]), buckets)
+                yield _deal(runs, _has_earlier(runs["whole"], runs["doc"]), buckets)
 
     return run
 
@@ -178,7 +183,7 @@ def _rows(covered: dict[str, np.ndarray], still: dict[str, np.ndarray]) -> pd.Da
 def _settle(last: bool):
     def run(bucket: pd.DataFrame) -> pd.DataFrame:
         runs, done = _unpack(bucket["live"].dropna()), _unpack(bucket["settled"].dropna())
-        earlier = _has_earlier(_whole(runs), runs["doc"])
+        earlier = _has_earlier(runs["whole"], runs["doc"])
         covered = _take(runs, earlier)
         covered = {k: np.concatenate([covered[k], done[k]]) for k in _FIELDS}
         rest = _take(runs, ~earlier)
@@ -201,13 +206,24 @@ def _spans(column: pa.Array) -> Iterator[np.ndarray]:
         yield np.stack([both >> 32, both & 0xFFFFFFFF], axis=1)
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as they travel between tasks."""
+    for batch in in_small_batches(batches, 2500):
+        texts = [t and len(t).to_bytes(8, "little") + pa.compress(t, "zstd", asbytes=True) for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+
+def _unpack_texts(column: pa.Array) -> list[bytes | None]:
+    return [t and pa.decompress(t[8:], int.from_bytes(t[:8], "little"), "zstd", asbytes=True) for t in column.to_pylist()]
+
+
 def _second_ranks(buckets: int):
     """Rank the strings of open runs by all their bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_batches(batches, 2500):
             found = []
-            for doc, text, spans in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), _spans(batch.column(2)), strict=True):
+            for doc, text, spans in zip(batch.column(0).to_pylist(), _unpack_texts(batch.column(1)), _spans(batch.column(2)), strict=True):
                 found += [(doc, a, text[a : b + LENGTH - 1]) for a, b in spans.tolist()]
             for at in range(0, len(found), 20_000):
                 some = found[at : at + 20_000]
@@ -220,7 +236,7 @@ def _second_ranks(buckets: int):
                 place = begins[piece] + inner
                 start = np.array([a for _, a, _ in some])[piece] + inner
                 rank = names.of(place, place + LENGTH)
-                runs = {"rank": rank, "context": np.zeros(len(rank), "u8"), "doc": np.array([d for d, *_ in some])[piece], "start": start, "end": start + 1}
+                runs = {"whole": rank, "rank": rank, "doc": np.array([d for d, *_ in some])[piece], "start": start, "end": start + 1}
                 yield _deal(runs, _has_earlier(rank, runs["doc"]), buckets)
 
     return run
@@ -229,7 +245,7 @@ def _second_ranks(buckets: int):
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_small_batches(batches):
         kept, removed = [], []
-        for text, spans in zip(batch.column(1).to_pylist(), _spans(batch.column(2)), strict=True):
+        for text, spans in zip(_unpack_texts(batch.column(1)), _spans(batch.column(2)), strict=True):
             text = text or b""
             if not len(spans):
                 kept.append(text)
@@ -259,15 +275,17 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     dealt = "bucket long, live binary, settled binary"
     first = materialize(texts.mapInArrow(_first_ranks(buckets), dealt).groupBy("bucket").applyInPandas(_settle(False), _FOUND))
     still = first.where("open").groupBy("doc_id").agg(F.collect_list("span").alias("open"))
+    # The condition stands here, so that both joins below read the same shuffle.
+    packed = texts.mapInArrow(_pack_texts, "doc_id long, text binary").where("doc_id is not null")
     second = (
-        texts.join(still, "doc_id")
+        packed.join(still, "doc_id")
         .select("doc_id", "text", "open")
         .mapInArrow(_second_ranks(buckets), dealt)
         .groupBy("bucket")
         .applyInPandas(_settle(True), _FOUND)
     )
     covered = first.unionByName(second).where("not open").groupBy("doc_id").agg(F.collect_list("span").alias("covered"))
-    return texts.join(covered, "doc_id", "left").select("doc_id", "text", "covered").mapInArrow(
+    return packed.join(covered, "doc_id", "left").select("doc_id", "text", "covered").mapInArrow(
         _cut, "doc_id long, kept binary, removed array<struct<start:long, end:long>>"
     )
 

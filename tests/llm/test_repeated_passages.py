@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from rosterkit.llm.repeated_passages import PREFIX, _Names, remove_repeated_passages
+from rosterkit.llm.repeated_passages import PREFIX, _Names, _first_ranks, remove_repeated_passages
 
 
 def surrounded(n):
@@ -21,3 +21,11 @@ def test_a_common_string_in_many_surroundings_is_no_repeat(spark):
     assert len(set(texts)) == len(texts)
     found = remove_repeated_passages(spark.createDataFrame(pa.table({"doc_id": range(len(texts)), "text": texts})))
     assert found.where("size(removed) > 0").count() == 0
+
+
+def test_what_is_compared_takes_less_room_than_the_texts():
+    random = np.random.default_rng(8)
+    texts = [random.integers(97, 123, 2000, dtype=np.uint8).tobytes() for _ in range(2000)]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    dealt = [row for part in _first_ranks(4)(iter([batch])) for row in part.column("live").to_pylist()]
+    assert sum(map(len, dealt)) < sum(map(len, texts))
