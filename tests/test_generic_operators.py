@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from rosterkit.operators.audit import diff
 from rosterkit.operators.joins import decode
 from rosterkit.operators.mutate import delete_where, reference_counts, update_where
+from rosterkit.plans.search import search_keys
 from rosterkit.sources.tables import append_batches, conform
 
 
@@ -62,3 +63,8 @@ def test_diff_reports_inserted_deleted_updated(spark):
     after = spark.createDataFrame([("E1", "a", None), ("E2", "b", "y"), ("E4", "d", None)], "k string, v string, w string")
     got = {r["k"]: r["change_type"] for r in diff(before, after, "k", ["v", "w"]).collect()}
     assert got == {"E2": "updated", "E3": "deleted", "E4": "inserted"}
+
+
+def test_names_are_listed_once_however_many_people_share_them(spark):
+    people = spark.range(200).selectExpr("concat('E', id) AS emp_id", "if(id % 2 = 0, 'Ada Birch', 'ADA BIRCH') AS emp_nm")
+    assert search_keys(people).count() == search_keys(people.limit(1)).count()
