@@ -1,9 +1,9 @@
 """Appending monthly deliveries of the extract to staging, exactly once each.
 
-Deliveries are written into an attempt folder (one sub-folder each) and then
-recorded in a ledger. Readers see only recorded folders, so a stop
-between the write and a ledger entry leaves an unrecorded folder that nobody
-reads, and the restart writes that delivery again under a new attempt.
+Deliveries are written into an attempt folder and then recorded in a ledger one
+by one. Readers see only the deliveries recorded for an attempt, so a stop
+between the write and a ledger entry leaves rows that nobody sees, and the
+restart writes that delivery again under a new attempt.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ def appended_deliveries(spark: SparkSession, root: str) -> DataFrame:
 def append_deliveries(extract: DataFrame, root: str) -> list[int]:
     """Append every delivery not yet in the ledger, in ascending batch_id.
 
-    The pending deliveries are parsed in one pass over the extract, one folder
-    per delivery, and then appended one at a time: a delivery is in staging as
+    The pending deliveries are parsed in one pass over the extract, unsorted and
+    in one folder, and then appended one at a time: a delivery is in staging as
     soon as its ledger entry is written. After a stop the earlier ones stay
     readable, and the rerun starts with the first that has no entry, under a new
     attempt. The delivery list is one row per batch id.
@@ -44,20 +44,23 @@ def append_deliveries(extract: DataFrame, root: str) -> list[int]:
     if not pending:
         return []
     attempt = f"{root}/deliveries/attempt-{uuid.uuid4().hex[:12]}"
-    tagged = tag_rows(pending_rows).withColumn("delivery", F.col("batch_id"))
-    tagged.write.partitionBy("delivery").parquet(attempt)
+    tag_rows(pending_rows).withColumn("attempt", F.lit(attempt)).write.parquet(attempt)
     for batch in pending:
-        ledger.record(spark, f"{root}/_ledger", [(batch, f"{attempt}/delivery={batch}")], _LEDGER_SCHEMA)
+        ledger.record(spark, f"{root}/_ledger", [(batch, attempt)], _LEDGER_SCHEMA)
     return pending
 
 
 def _recorded(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = [r[0] for r in appended_deliveries(spark, root).orderBy("batch_id").select("path").collect()]
-    if not paths:
+    appended = appended_deliveries(spark, root).groupBy("path").agg(F.collect_list("batch_id").alias("batches")).collect()
+    if not appended:
         return None
-    # Partition inference is off: each recorded folder holds one delivery's
-    # files, whose rows carry their batch_id.
-    return spark.read.schema(TAGGED_SCHEMA).option("recursiveFileLookup", "true").parquet(*paths)
+    schema = T.StructType([*TAGGED_SCHEMA, T.StructField("attempt", T.StringType())])
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*(r["path"] for r in appended))
+    # Folders from before attempts were named in the rows hold one recorded delivery each.
+    recorded = F.col("attempt").isNull()
+    for r in appended:
+        recorded |= (F.col("attempt") == r["path"]) & F.col("batch_id").isin(r["batches"])
+    return rows.where(recorded).select(*TAGGED_SCHEMA.names)
 
 
 def read_staging(spark: SparkSession, root: str) -> DataFrame:
