@@ -4,6 +4,7 @@ estimates within their stated error."""
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import scale_dir
@@ -128,3 +129,16 @@ def test_title_replays_equal_one_at_a_time(spark):
     assert sorted(tuple(r) for r in final.collect()) == _replay(titles, used, log, ("INSERT", "UPDATE", "DELETE"))
     updated = TT.title_update(m.job_title, requests)
     assert sorted(tuple(r) for r in updated.collect()) == _replay(titles, set(), log, ("UPDATE",))
+
+
+def test_staging_is_written_without_sorting(spark, scratch, monkeypatch):
+    def no_folders(*_):
+        raise AssertionError("a folder for each value makes every task sort its rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", no_folders)
+    extract = extract_rows(spark, {"batch_id": 1}, {"batch_id": 2, "start_dt": "soon"})
+    X.write_staging(extract, f"{scratch}/staging")
+    assert (X.read_staged(spark, f"{scratch}/staging").count(), X.read_quarantine(spark, f"{scratch}/staging").count()) == (1, 1)
+    assert M.write_staged_clean(extract, f"{scratch}/clean").count() == 1
+    DL.append_deliveries(extract, f"{scratch}/deliveries")
+    assert (DL.read_staging(spark, f"{scratch}/deliveries").count(), DL.read_quarantine(spark, f"{scratch}/deliveries").count()) == (1, 1)
