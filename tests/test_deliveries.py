@@ -73,6 +73,14 @@ def test_merge_in_one_pass_equals_one_at_a_time(spark, scratch):
     assert "Ghost Title" not in {r["title_nm"] for r in merged.job_title.collect()}
 
 
+def test_merged_positions_are_found_once(spark):
+    clean = C.clean_staging(X.stage_rows(_deliveries(spark)))
+    positions = INC.merge_pending(INC.empty_state(spark), clean).positions
+    plan = positions._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and "Join" not in plan
+    assert positions.count() == 4
+
+
 def test_snapshot_sizes_follow_each_delivery(spark):
     clean = C.clean_staging(X.stage_rows(_deliveries(spark)))
     sizes = {r["batch_id"]: r for r in INC.snapshot_sizes(clean).collect()}
