@@ -150,3 +150,11 @@ def test_staging_is_written_without_sorting(spark, scratch, monkeypatch):
     assert M.write_staged_clean(extract, f"{scratch}/clean").count() == 1
     DL.append_deliveries(extract, f"{scratch}/deliveries")
     assert (DL.read_staging(spark, f"{scratch}/deliveries").count(), DL.read_quarantine(spark, f"{scratch}/deliveries").count()) == (1, 1)
+
+
+def test_small_extract_is_spread_without_sorting(spark, scratch):
+    extract_rows(spark, *[{"emp_id": f"E{i}"} for i in range(50)]).coalesce(1).write.parquet(f"{scratch}/extract")
+    extract = X.read_extract(spark, f"{scratch}/extract")
+    assert extract.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert "RoundRobin" not in extract._jdf.queryExecution().executedPlan().toString()
+    assert {r["emp_id"] for r in extract.collect()} == {f"E{i}" for i in range(50)}
