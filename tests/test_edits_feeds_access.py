@@ -8,9 +8,16 @@ import decimal
 
 import pytest
 
+from rows import extract_rows
 from rosterkit.operators import access as A
 from rosterkit.operators import positions as PP
+from rosterkit.plans import access as PA
+from rosterkit.plans import clean as C
+from rosterkit.plans import model as M
+from rosterkit.plans import reports as R
 from rosterkit.plans import titles as TT
+from rosterkit.session import materialize
+from rosterkit.sources import extract as X
 from rosterkit.spec import JOB_HISTORY, OBJECT_COLUMN_SCHEMA, POLICY_EVENT_SCHEMA, POSITION_EVENT_SCHEMA, TITLE_REQUEST_SCHEMA
 
 T0 = dt.datetime(2026, 9, 1)
@@ -184,3 +191,19 @@ def test_role_projection_never_reads_salary(spark, scratch):
     plan = A.read_as(df, ["a"], ["a"])._jdf.queryExecution().executedPlan().toString()
     read_schema = plan.split("ReadSchema:")[1]
     assert "salary" not in read_schema and "a:int" in read_schema
+
+
+def test_role_datasets_write_views_once_and_tables_not_again(spark, scratch, monkeypatch):
+    # People, roles and rights are made up for the test.
+    m = M.build_model(C.clean_staging(X.stage_rows(extract_rows(spark, {"emp_id": "E1"}, {"emp_id": "E2"}))))
+    tables = {name: df.columns for name, df in (("employee", m.employee), ("vw_employee_public", R.employee_public(m)))}
+    columns = spark.createDataFrame([(t, c, i) for t, cs in tables.items() for i, c in enumerate(cs, 1)], OBJECT_COLUMN_SCHEMA)
+    grants = [(i, "GRANT", role, t, None, "SELECT") for i, (role, t) in enumerate([(r, t) for r in ("reader", "auditor") for t in tables])]
+    written = []
+    monkeypatch.setattr(PA, "materialize", lambda df: written.append(df.columns) or materialize(df))
+    rows = PA.publish_role_datasets(m, spark.createDataFrame(grants, POLICY_EVENT_SCHEMA), columns, scratch).collect()
+    assert written == [tables["vw_employee_public"]]
+    assert {(r["grantee"], r["table_name"], r["row_count"]) for r in rows} == {(r, t, 2) for r in ("reader", "auditor") for t in tables}
+    for r in rows:
+        published = spark.read.parquet(f"{scratch}/{r['grantee']}/{r['table_name']}")
+        assert (published.columns, published.count()) == (r["columns"], 2)
