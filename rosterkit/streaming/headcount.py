@@ -26,7 +26,7 @@ def _best_rows(stream: DataFrame) -> DataFrame:
     eligible = clean.where(
         F.col("emp_id").isNotNull() & F.col("department_nm").isNotNull() & F.col("location").isNotNull()
     )
-    rank = latest_rank_fields()
+    rank = [F.col(f) if isinstance(f, str) else f for f in latest_rank_fields()]
     packed = F.struct(*[f.alias(f"r{i}") for i, f in enumerate(rank)], F.col("department_nm"))
     return eligible.groupBy("emp_id").agg(F.min(packed).alias("best"))
 

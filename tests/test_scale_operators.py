@@ -82,3 +82,9 @@ def test_first_per_key_prefers_smallest_rank(spark):
     )
     got = KEYS.first_per_key(df, ["k"], [F.col("r").isNull(), F.col("r")], ["payload"])
     assert {r["k"]: r["payload"] for r in got.collect()} == {"a": "y", "b": "w"}
+
+
+def test_first_per_key_returns_a_column_ranked_by_name(spark):
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", None, "z"), ("b", 0, "w")], "k string, r int, payload string")
+    best = KEYS.first_per_key(df, ["k"], ["r"], ["r", "payload"])
+    assert {tuple(r) for r in best.collect()} == {("a", 1, "y"), ("b", None, "z")}
