@@ -9,6 +9,7 @@ published together, so readers always find the last complete ones.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,9 @@ def _merge(clean: DataFrame, refused: str) -> tuple[Model, int, int]:
     tagged = materialize(clean.withColumn("rule", quarantine_rule()))
     tagged.where("rule IS NOT NULL").write.parquet(refused)
     state = merge_pending(empty_state(clean.sparkSession), tagged.where("rule IS NULL").drop("rule"))
+    state = replace(state, **{name: materialize(table) for name, table in state.lookups().items()})
     m = Model(
-        **{name: materialize(table) for name, table in state.lookups().items()},
+        **state.lookups(),
         employee=lambda: materialize(employee_table(state)), employee_job_history=lambda: materialize(history_table(state)),
     )
     n = tagged.agg(F.count_if(F.col("rule").isNull()).alias("applied"), F.count("rule").alias("refused")).first()
