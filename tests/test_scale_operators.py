@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from rosterkit.operators import keys as KEYS
 from rosterkit.operators.joins import join_splitting_hot_keys
 from rosterkit.operators.sequence import next_non_null_within_key
+from rosterkit.plans.model import Model
+from rosterkit.plans.search import search_batch
 
 
 @pytest.fixture
@@ -88,3 +90,21 @@ def test_first_per_key_returns_a_column_ranked_by_name(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("b", None, "z"), ("b", 0, "w")], "k string, r int, payload string")
     best = KEYS.first_per_key(df, ["k"], ["r"], ["r", "payload"])
     assert {tuple(r) for r in best.collect()} == {("a", 1, "y"), ("b", None, "z")}
+
+
+def test_search_results_of_one_person_come_from_many_tasks(spark):
+    # The person, titles and searches are made up for the test.
+    m = Model(
+        employee=spark.createDataFrame([("E1", "Ada Example", 1, "Bo Example")], "emp_id string, emp_nm string, dept_id int, manager_nm string"),
+        employee_job_history=spark.range(1, 401).selectExpr(
+            "id AS history_id", "'E1' AS emp_id", "1 AS title_id", "date_add(date'2000-01-01', int(id)) AS start_dt", "date(NULL) AS end_dt"
+        ),
+        job_title=spark.createDataFrame([(1, "Analyst")], "title_id int, title_nm string"),
+        department=spark.createDataFrame([(1, "Ops")], "dept_id int, dept_nm string"),
+    )
+    searches = spark.createDataFrame([(1, "ada%"), (2, "%example"), (3, "ada%"), (4, "nobody")], "search_id long, pattern string")
+    found = search_batch(m, searches).withColumn("task", F.spark_partition_id())
+    per_task = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert sum(per_task) == 3 * 400
+    assert max(per_task) <= 3 * 400 / 2
+    assert found.select("search_id", "start_date").distinct().count() == 3 * 400
